@@ -65,11 +65,14 @@ def classify_messages(messages: DataFrame, strict: bool = True, keep_before: boo
       field or ``source.table`` null/absent (names are case-sensitive).
     """
     env = parse_envelope(F.col("payload"))
+    # The one-element ``inline`` is a plan barrier: filters on parsed fields
+    # stay above it, so each payload is decoded once instead of once per
+    # pushed-down predicate.
     decoded = messages.select(
         "seq",
         "arrival_ts",
         "payload",
-        env.alias("env"),
+        F.inline(F.array(F.struct(env.alias("env")))),
     )
     malformed = (
         F.col("payload").isNull()

@@ -15,9 +15,8 @@ without a bound:
    of their first row.  Only that first row is kept, and it is produced by
    the aggregate itself.  Almost every key is of this kind.
 2. Keys spanning more than a horizon with at most ``heavy_key_rows`` rows are
-   folded per key in ``applyInPandas``: sort, then jump from each kept row
-   straight to the next candidate with a binary search, so the fold costs
-   O(kept x log n) per key.
+   folded per key inside the JVM (``collect_list``, ``array_sort``,
+   ``aggregate``); only kept rows are appended, so the fold is linear.
 3. Keys with more rows (placeholder ids shared by many rows) are walked over
    time buckets one horizon wide.  A bucket holds at most one kept row per
    key, and which row it is depends only on the previous bucket's kept row,
@@ -34,10 +33,8 @@ from __future__ import annotations
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stocktally.settings import scratch_path
 
@@ -65,27 +62,6 @@ def keep_positions(t_us: np.ndarray, h_us: int) -> np.ndarray:
     return np.asarray(out, dtype=np.int64)
 
 
-def _fold_kept(h_us: int, columns: list[str]):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([_T, "seq"], kind="mergesort")
-        pos = keep_positions(pdf[_T].to_numpy(dtype=np.int64), h_us)
-        return pdf.iloc[pos][columns]
-
-    return fold
-
-
-def _fold_outcomes(h_us: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([_T, "seq"], kind="mergesort")
-        t = pdf[_T].to_numpy(dtype=np.int64)
-        seq = pdf["seq"].to_numpy(dtype=np.int64)
-        pos = keep_positions(t, h_us)
-        owner = pos[np.searchsorted(pos, np.arange(len(t)), side="right") - 1]
-        return pd.DataFrame({"seq": seq, "kept_seq": seq[owner], "kept_t_us": t[owner]})
-
-    return fold
-
-
 def _summary(rows: DataFrame, keys: list[str], value_cols: list[str], h_us: int) -> DataFrame:
     first = F.min(F.struct(F.col(_T), F.col("seq"), *[F.col(c) for c in value_cols]))
     return (
@@ -135,6 +111,32 @@ def _walk_heavy(rows: DataFrame, keys: list[str], cols: list[str], h_us: int) ->
     return spark.read.parquet(kept_path).select(*cols)
 
 
+def _jvm_fold(multi: DataFrame, keys: list[str], cols: list[str], h_us: int) -> DataFrame:
+    """Kept rows of keys with a bounded row count, folded inside the JVM.
+
+    Each key's rows are gathered as structs ordered by ``(time, seq)`` and
+    folded with ``aggregate``.  Only kept rows are appended to the
+    accumulator, and a key keeps at most one row per horizon of its time
+    span, so the fold is linear in the key's rows.
+    """
+    row = F.struct(F.col(_T).alias("t"), F.col("seq"), *[F.col(c) for c in cols if c != "seq"])
+    gathered = multi.groupBy(*keys).agg(F.array_sort(F.collect_list(row)).alias("_rows"))
+    kept_type = gathered.schema["_rows"].dataType
+
+    def step(acc, x):
+        keep = acc["last"].isNull() | (x["t"] >= acc["last"] + F.lit(h_us))
+        return F.when(
+            keep, F.struct(x["t"].alias("last"), F.array_append(acc["kept"], x).alias("kept"))
+        ).otherwise(acc)
+
+    zero = F.struct(
+        F.lit(None).cast("bigint").alias("last"),
+        F.array().cast(kept_type).alias("kept"),
+    )
+    folded = gathered.select(F.aggregate("_rows", zero, step, lambda acc: acc["kept"]).alias("_kept"))
+    return folded.select(F.inline("_kept")).select(*cols)
+
+
 def txn_dedup(
     movements: DataFrame,
     keys: tuple[str, ...] | list[str] = ("transaction_id",),
@@ -160,22 +162,13 @@ def txn_dedup(
 
     multi_keys = summary.where(~F.col("_single")).select(*keys, "_n")
     multi = rows.join(multi_keys, keys, "inner")
-    fold_cols = out_cols + [_T]
-    fold_schema = T.StructType(
-        [f for f in movements.schema.fields] + [T.StructField(_T, T.LongType())]
-    )
-    light = (
-        multi.where(F.col("_n") <= F.lit(heavy_key_rows))
-        .select(*fold_cols)
-        .groupBy(*keys)
-        .applyInPandas(_fold_kept(h_us, fold_cols), fold_schema)
-        .select(*out_cols)
-    )
+    light = _jvm_fold(multi.where(F.col("_n") <= F.lit(heavy_key_rows)), keys, out_cols, h_us)
     result = single.unionByName(light)
     if max_key_rows is None or max_key_rows > heavy_key_rows:
         heavy_rows = multi.where(F.col("_n") > F.lit(heavy_key_rows)).select(*out_cols, _T, _B)
         if not heavy_rows.isEmpty():
-            result = result.unionByName(_walk_heavy(heavy_rows, keys, out_cols + [_T], h_us).select(*out_cols))
+            walked = _walk_heavy(heavy_rows, keys, out_cols + [_T], h_us)
+            result = result.unionByName(walked.select(*out_cols))
     return result
 
 

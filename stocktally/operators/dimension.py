@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktally.operators.joins import sized_broadcast
+from stocktally.operators.joins import bounded_broadcast
 
 
 class SnapshotConflictError(RuntimeError):
@@ -27,7 +27,7 @@ class SnapshotConflictError(RuntimeError):
 def latest_read(snapshots: DataFrame) -> DataFrame:
     """Rows of the greatest ``snapshot_ts`` (an equi-join with a 1-row max)."""
     last = snapshots.agg(F.max("snapshot_ts").alias("_last"))
-    return snapshots.join(F.broadcast(last), F.col("snapshot_ts") == F.col("_last")).drop("_last")
+    return snapshots.join(bounded_broadcast(last), F.col("snapshot_ts") == F.col("_last")).drop("_last")
 
 
 def select_read(snapshots: DataFrame, snapshot_ts=None) -> DataFrame:
@@ -120,60 +120,46 @@ def snapshot_reads(snapshots: DataFrame) -> DataFrame:
 
 def assign_snapshot(movements: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Attach ``snapshot_ts``, the read in force at each movement's arrival."""
-    reads = F.broadcast(snapshot_reads(snapshots))
+    reads = bounded_broadcast(snapshot_reads(snapshots))
     cond = (F.col("valid_from").isNull() | (F.col("arrival_ts") >= F.col("valid_from"))) & (
         F.col("valid_to").isNull() | (F.col("arrival_ts") < F.col("valid_to"))
     )
     return movements.join(reads, cond, "inner").drop("valid_from", "valid_to")
 
 
-def enrich(
-    assigned: DataFrame, clean: DataFrame, how: str = "inner", max_broadcast_rows: int = 2_000_000
-) -> DataFrame:
+def enrich(assigned: DataFrame, clean: DataFrame, how: str = "inner") -> DataFrame:
     """Join movements carrying ``snapshot_ts`` with cleaned reads on the branch.
 
     ``how='inner'`` keeps matched movements with ``company``; ``'left_anti'``
     gives the unmatched (unknown branch) movements.
     """
-    dim = sized_broadcast(
-        clean.select("snapshot_ts", F.col("branch_id").alias("branch"), F.col("cpy_id").alias("company")),
-        max_broadcast_rows,
-    )
+    dim = clean.select("snapshot_ts", F.col("branch_id").alias("branch"), F.col("cpy_id").alias("company"))
     return assigned.join(dim, ["snapshot_ts", "branch"], how)
 
 
-def dimension_refresh(
-    kept: DataFrame, snapshots: DataFrame, max_broadcast_rows: int = 2_000_000
-) -> DataFrame:
+def dimension_refresh(kept: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Deduplicated movements enriched from the read in force at arrival."""
     assigned = assign_snapshot(kept, snapshots)
-    out = enrich(assigned, clean_snapshots(snapshots), "inner", max_broadcast_rows)
+    out = enrich(assigned, clean_snapshots(snapshots), "inner")
     return out.select(
         "seq", "arrival_ts", "branch", "company", "sku", "transaction_id", "value", "snapshot_ts"
     )
 
 
-def unknown_branch_rows(
-    kept: DataFrame, snapshots: DataFrame, max_broadcast_rows: int = 2_000_000
-) -> DataFrame:
+def unknown_branch_rows(kept: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Deduplicated movements whose branch is missing from the read in force."""
     assigned = assign_snapshot(kept, snapshots)
-    return enrich(assigned, clean_snapshots(snapshots), "left_anti", max_broadcast_rows)
+    return enrich(assigned, clean_snapshots(snapshots), "left_anti")
 
 
-def branch_enrich(
-    kept: DataFrame, snapshots: DataFrame, snapshot_ts=None, max_broadcast_rows: int = 2_000_000
-) -> DataFrame:
+def branch_enrich(kept: DataFrame, snapshots: DataFrame, snapshot_ts=None) -> DataFrame:
     """Join movements with one read (default the earliest, as at job start)."""
     if snapshot_ts is None:
         first = snapshots.agg(F.min("snapshot_ts").alias("_first"))
-        read = snapshots.join(F.broadcast(first), F.col("snapshot_ts") == F.col("_first")).drop("_first")
+        read = snapshots.join(bounded_broadcast(first), F.col("snapshot_ts") == F.col("_first")).drop("_first")
     else:
         read = select_read(snapshots, snapshot_ts)
-    lookup = sized_broadcast(
-        clean_snapshots(read).select(F.col("branch_id").alias("branch"), F.col("cpy_id").alias("company")),
-        max_broadcast_rows,
-    )
+    lookup = clean_snapshots(read).select(F.col("branch_id").alias("branch"), F.col("cpy_id").alias("company"))
     return kept.join(lookup, "branch", "inner").select(
         "seq", "arrival_ts", "branch", "company", "sku", "transaction_id", "value"
     )

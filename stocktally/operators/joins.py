@@ -1,4 +1,4 @@
-"""Join helpers: broadcast only sides whose size was checked."""
+"""Join helpers."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sized_broadcast(side: DataFrame, max_rows: int) -> DataFrame:
-    """Hint ``side`` for broadcast when it holds at most ``max_rows`` rows.
+def bounded_broadcast(side: DataFrame) -> DataFrame:
+    """Broadcast a side whose size is bounded by construction.
 
-    The count is one pass over the (small, dimension-sized) side.  Larger
-    sides are left to Spark, which plans a shuffle join and can still switch
-    to a broadcast at run time through adaptive execution.
+    Used only for frames whose row count cannot grow with the data, such as
+    the list of dimension reads (one per refresh period) or a one-row
+    aggregate.  Dimension tables themselves are not hinted: Spark compares
+    their estimated size with ``spark.sql.autoBroadcastJoinThreshold`` and
+    plans a shuffle join beyond it, and adaptive execution re-checks the
+    actual size at run time.
     """
-    n = side.count()
-    return F.broadcast(side) if n <= max_rows else side
+    return F.broadcast(side)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.operators import cdc, counters, dedup, dimension, routing
-from stocktally.settings import DEFAULT, CounterSettings
+from stocktally.settings import DEFAULT, CounterSettings, checkpoint_root
 
 LEDGER_COLUMNS = [
     "seq",
@@ -51,7 +51,17 @@ class CounterRun:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return cdc.classify_messages(self.messages, strict=self.settings.strict)
+        """Parse outcome of every message, staged once.
+
+        The payload is kept only for rejects.  The frame is written through
+        ``checkpoint`` to the shared checkpoint folder: every later stage
+        reads the staged rows instead of decoding JSON again, and a lost
+        executor recomputes from the staged files, not from the raw table.
+        """
+        checkpoint_root(self.messages.sparkSession)
+        c = cdc.classify_messages(self.messages, strict=self.settings.strict)
+        c = c.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        return c.checkpoint(eager=True)
 
     @cached_property
     def parse_rejects(self) -> DataFrame:
@@ -82,18 +92,16 @@ class CounterRun:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        out = dimension.enrich(
-            self.assigned, self.clean_dimension, "inner", self.settings.broadcast_max_rows
-        )
+        out = dimension.enrich(self.assigned, self.clean_dimension, "inner")
         return out.select(
             "seq", "arrival_ts", "branch", "company", "sku", "transaction_id", "value", "snapshot_ts"
         )
 
     @cached_property
     def unknown_branch(self) -> DataFrame:
-        return dimension.enrich(
-            self.assigned, self.clean_dimension, "left_anti", self.settings.broadcast_max_rows
-        ).select("seq", "arrival_ts", "branch", "snapshot_ts")
+        return dimension.enrich(self.assigned, self.clean_dimension, "left_anti").select(
+            "seq", "arrival_ts", "branch", "snapshot_ts"
+        )
 
     @cached_property
     def routed(self) -> DataFrame:
@@ -138,3 +146,11 @@ class CounterRun:
         )
         late = late.join(self.messages.select("seq", "payload"), "seq", "inner")
         return self.parse_rejects.unionByName(late.select(*cdc.REJECT_COLUMNS))
+
+    @cached_property
+    def duplicates(self) -> DataFrame:
+        """Filtered movements with the kept row that decides each one."""
+        s = self.settings
+        return dedup.dedup_outcomes(
+            self.filtered, s.dedup_keys, s.horizon, s.heavy_key_rows, kept=self.kept
+        )

@@ -43,8 +43,6 @@ class CounterSettings:
     # Dedup keys with more rows than this are resolved by the distributed
     # bucket walk instead of one in-memory fold per key.
     heavy_key_rows: int = 200_000
-    # A dimension side is broadcast only when its row count is at most this.
-    broadcast_max_rows: int = 2_000_000
     extra: dict = field(default_factory=dict)
 
     @property
