@@ -90,16 +90,28 @@ class CounterRun:
     def clean_dimension(self) -> DataFrame:
         return dimension.clean_snapshots(self.snapshots)
 
+    @cached_property
+    def matched(self) -> DataFrame:
+        """Deduplicated movements left-joined with their snapshot; a null
+        ``company`` marks an unknown branch."""
+        return dimension.enrich(self.assigned, self.clean_dimension, "left")
+
+    def stage_matched(self) -> None:
+        """Write the matched movements through a checkpoint, so that the
+        ledger and the rejects derived from them share one dedup pass."""
+        self.__dict__["matched"] = self.matched.checkpoint(eager=True)
+        for name in ("enriched", "unknown_branch", "routed", "route0", "keyed", "bad_values", "ledger", "counters", "rejects"):
+            self.__dict__.pop(name, None)
+
     @cached_property
     def enriched(self) -> DataFrame:
-        out = dimension.enrich(self.assigned, self.clean_dimension, "inner")
-        return out.select(
+        return self.matched.where(F.col("company").isNotNull()).select(
             "seq", "arrival_ts", "branch", "company", "sku", "transaction_id", "value", "snapshot_ts"
         )
 
     @cached_property
     def unknown_branch(self) -> DataFrame:
-        return dimension.enrich(self.assigned, self.clean_dimension, "left_anti").select(
+        return self.matched.where(F.col("company").isNull()).select(
             "seq", "arrival_ts", "branch", "snapshot_ts"
         )
 
