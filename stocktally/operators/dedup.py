@@ -88,7 +88,7 @@ def _walk_heavy(rows: DataFrame, keys: list[str], cols: list[str], h_us: int) ->
     span = staged.agg(F.min(_B).alias("lo"), F.max(_B).alias("hi")).first()
     if span is None or span["lo"] is None:
         return rows.limit(0).select(*cols)
-    schema_cols = [F.col(c) for c in cols if c not in (_T, "seq")]
+    schema_cols = [F.col(c) for c in cols if c not in (_T, "seq") and c not in keys]
     frontier = None
     for b in range(int(span["lo"]), int(span["hi"]) + 1):
         bucket_rows = staged.where(F.col(_B) == F.lit(b))
