@@ -49,6 +49,24 @@ class CounterRun:
         self.settings = settings
         self.max_key_rows = max_key_rows
 
+    @classmethod
+    def after_dedup(
+        cls,
+        kept: DataFrame,
+        snapshots: DataFrame,
+        settings: CounterSettings = DEFAULT,
+        parse_rejects: DataFrame | None = None,
+        payloads: DataFrame | None = None,
+    ) -> "CounterRun":
+        """Stages from the dimension join on, for rows already deduplicated
+        (a micro-batch of the streaming job).  ``payloads`` (``seq,
+        payload``) supplies raw payloads for the rejects found after dedup."""
+        run = cls(payloads, snapshots, settings)
+        run.__dict__["kept"] = kept
+        if parse_rejects is not None:
+            run.__dict__["parse_rejects"] = parse_rejects
+        return run
+
     @cached_property
     def classified(self) -> DataFrame:
         """Parse outcome of every message, staged once.
