@@ -89,6 +89,9 @@ class CounterStreamJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         run_id = self._run_id()
         if self.store.is_committed(run_id, batch_id):
+            # Already counted.  The batch is still consumed in full (to the
+            # no-op sink) so that the dedup state of this batch commits.
+            batch.write.format("noop").mode("overwrite").save()
             return
         batch = batch.persist()
         try:
