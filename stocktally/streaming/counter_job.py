@@ -104,7 +104,6 @@ class CounterStreamJob:
                 parse_rejects=parse_rejects,
                 payloads=kept.select("seq", "payload"),
             )
-            run.stage_matched()
             if self.on_batch:
                 self.on_batch(batch_id, "before_write")
             self.store.apply_batch(

@@ -5,9 +5,12 @@ Layout under the store folder:
 * ``base/version=V``       -- totals folded up to version V;
 * ``base_log/version=V``   -- written after the base: the batch commits
                               folded into it (readers pick the greatest V);
-* ``deltas|rejects|ledger/run=R/batch=B/attempt=A`` -- one batch attempt;
+* ``batches/run=R/batch=B/attempt=A`` -- one batch attempt: its per-key
+                              deltas, rejects and ledger rows in one table,
+                              told apart by ``kind``;
 * ``commits/run=R/batch=B`` -- written after the attempt's files, naming
-                              the attempt that counts.
+                              the attempt that counts; its ``_SUCCESS``
+                              marker is the commit point.
 
 A batch is applied by writing a fresh attempt and then its commit record.
 A batch whose commit exists is skipped, so a micro-batch that Structured
@@ -37,16 +40,36 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("counter_key", T.StringType()),
-        T.StructField("delta", T.LongType()),
-        T.StructField("last_arrival", T.TimestampType()),
-        T.StructField("run", T.StringType()),
-        T.StructField("batch", T.LongType()),
-        T.StructField("attempt", T.StringType()),
-    ]
-)
+OUTPUT_FIELDS = [
+    T.StructField("kind", T.StringType()),
+    T.StructField("counter_key", T.StringType()),
+    T.StructField("delta", T.LongType()),
+    T.StructField("last_arrival", T.TimestampType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("branch", T.StringType()),
+    T.StructField("company", T.StringType()),
+    T.StructField("sku", T.StringType()),
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("value", T.LongType()),
+]
+PARTITION_FIELDS = [
+    T.StructField("run", T.StringType()),
+    T.StructField("batch", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+]
+OUTPUT_SCHEMA = T.StructType(OUTPUT_FIELDS + PARTITION_FIELDS)
+LEDGER_FIELDS = ["seq", "arrival_ts", "branch", "company", "sku", "transaction_id", "value", "counter_key"]
+
+
+def _shape(df: DataFrame, kind: str) -> DataFrame:
+    present = set(df.columns)
+    cols = [F.lit(kind).alias("kind")]
+    for f in OUTPUT_FIELDS[1:]:
+        cols.append(F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
 BASE_SCHEMA = T.StructType(
     [
         T.StructField("counter_key", T.StringType()),
@@ -90,8 +113,13 @@ class CounterStore:
         self._write_base(base.select("counter_key", "total", "updated_ts"), 0, [])
 
     def is_committed(self, run: str, batch: int) -> bool:
-        rows = _try_read(self.spark, f"{self.path}/commits/run={run}/batch={batch}", COMMIT_SCHEMA)
-        return rows is not None and not rows.isEmpty()
+        """True once the batch's commit record is complete (its ``_SUCCESS``
+        marker exists).  Checking a path runs no Spark job."""
+        try:
+            self.spark.read.text(f"{self.path}/commits/run={run}/batch={batch}/_SUCCESS")
+            return True
+        except AnalysisException:
+            return False
 
     def apply_batch(
         self,
@@ -109,11 +137,12 @@ class CounterStore:
             return False
         attempt = uuid.uuid4().hex[:12]
         part = f"run={run}/batch={batch}/attempt={attempt}"
-        deltas.select("counter_key", "delta", "last_arrival").write.parquet(f"{self.path}/deltas/{part}")
+        out = _shape(deltas.select("counter_key", "delta", "last_arrival"), "delta")
         if rejects is not None:
-            rejects.select("seq", "payload", "reason").write.parquet(f"{self.path}/rejects/{part}")
+            out = out.unionByName(_shape(rejects.select("seq", "payload", "reason"), "reject"))
         if ledger is not None:
-            ledger.write.parquet(f"{self.path}/ledger/{part}")
+            out = out.unionByName(_shape(ledger.select(*LEDGER_FIELDS), "ledger"))
+        out.write.parquet(f"{self.path}/batches/{part}")
         now = datetime.now(timezone.utc)
         commit = self.spark.createDataFrame([(run, batch, attempt, now)], COMMIT_SCHEMA)
         commit.select("attempt", "committed_at").coalesce(1).write.mode("overwrite").parquet(
@@ -155,17 +184,19 @@ class CounterStore:
             F.sum("delta").cast("bigint").alias("total"), F.max("last_arrival").alias("updated_ts")
         )
 
-    def committed_table(self, name: str) -> DataFrame | None:
-        """Rows of ``rejects`` or ``ledger`` from committed attempts only."""
-        try:
-            rows = self.spark.read.parquet(f"{self.path}/{name}")
-        except AnalysisException:
-            return None
+    def committed_table(self, kind: str) -> DataFrame | None:
+        """Rows of ``reject`` or ``ledger`` kind from committed attempts only."""
+        rows = _try_read(self.spark, f"{self.path}/batches", OUTPUT_SCHEMA)
         commits = self._committed()
-        if commits is None:
+        if rows is None or commits is None:
             return None
         keys = commits.select("run", "batch", "attempt")
-        return rows.join(F.broadcast(keys), ["run", "batch", "attempt"], "left_semi").drop("run", "batch", "attempt")
+        cols = ["seq", "payload", "reason"] if kind == "reject" else LEDGER_FIELDS
+        return (
+            rows.where(F.col("kind") == kind)
+            .join(F.broadcast(keys), ["run", "batch", "attempt"], "left_semi")
+            .select(*cols)
+        )
 
     # -- internals -------------------------------------------------------------
 
@@ -179,9 +210,10 @@ class CounterStore:
 
     def _pending(self, folded: list[str]) -> DataFrame | None:
         commits = self._committed()
-        deltas = _try_read(self.spark, f"{self.path}/deltas", DELTA_SCHEMA)
+        deltas = _try_read(self.spark, f"{self.path}/batches", OUTPUT_SCHEMA)
         if commits is None or deltas is None:
             return None
+        deltas = deltas.where(F.col("kind") == "delta")
         live = commits.select("run", "batch", "attempt").where(~self._commit_key().isin(folded) if folded else F.lit(True))
         # One row per committed batch: small, and bounded by the batches
         # since the last compaction.
