@@ -211,7 +211,7 @@ def company_route(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_select(spark: SparkSession, folder: str) -> DataFrame:
-    return counter_run(spark, folder).route0
+    return counter_run(spark, folder).route0.drop("snapshot_ts")
 
 
 def route_other_movements(spark: SparkSession, folder: str) -> DataFrame:
