@@ -1,11 +1,13 @@
 """Daily net movement forecast per counter key.
 
-The model is a shrunk per-key mean: ``forecast = alpha * mean daily net``
-over the training days.  Most counters move on few days, so the MAE-optimal
-forecast sits well below the raw mean; ``alpha`` is learned on a held-out
-window at the end of the training period (fit on the days before it), as
-one grid search over a single aggregate pass, then applied to the means of
-the full training period.
+The model is a shrunk per-key mean: ``forecast = alpha[c] * mean daily net``
+over the training days, where ``c`` is the key's activity class (on how many
+training days it moved).  Most counters move on few days, so for them the
+MAE-optimal forecast sits well below the raw mean, while busy counters keep
+more of it.  Each class's ``alpha`` is learned on a held-out window at the
+end of the training period (fitted on the days before it) by a grid search
+done as one grouped aggregate, then applied to the means of the whole
+training period.
 """
 
 from __future__ import annotations
@@ -18,10 +20,19 @@ from pyspark.sql import functions as F
 ALPHAS = (0.0, 0.1, 0.25, 0.5, 0.75, 1.0)
 
 
+def activity_class(active_days: F.Column, days: int) -> F.Column:
+    """0: moved on at most a quarter of the days; 1: up to half; 2: more."""
+    share = active_days / F.lit(days)
+    return F.when(share <= 0.25, 0).when(share <= 0.5, 1).otherwise(2)
+
+
 def _key_means(daily: DataFrame, start: date, days: int) -> DataFrame:
     end = start + timedelta(days=days)
     window = daily.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end)))
-    return window.groupBy("counter_key").agg((F.sum("net") / F.lit(days)).alias("_mean"))
+    return window.groupBy("counter_key").agg(
+        (F.sum("net") / F.lit(days)).alias("_mean"),
+        activity_class(F.countDistinct("day"), days).alias("_class"),
+    )
 
 
 def _grid(keys: DataFrame, first_day: date, n_days: int) -> DataFrame:
@@ -29,25 +40,32 @@ def _grid(keys: DataFrame, first_day: date, n_days: int) -> DataFrame:
     return keys.select("*", F.explode(days).alias("day"))
 
 
-def fit_alpha(daily: DataFrame, start: date, train_days: int, holdout_days: int) -> float:
+def fit_alphas(daily: DataFrame, start: date, train_days: int, holdout_days: int) -> dict[int, float]:
+    """Best shrink per activity class on the held-out days (a handful of numbers)."""
     fit_days = train_days - holdout_days
     means = _key_means(daily, start, fit_days)
     rows = _grid(means, start + timedelta(days=fit_days), holdout_days).join(
         daily.select("counter_key", "day", "net"), ["counter_key", "day"], "left"
     )
     actual = F.coalesce(F.col("net"), F.lit(0))
-    errs = rows.agg(*[F.sum(F.abs(actual - F.lit(a) * F.col("_mean"))).alias(f"a{i}") for i, a in enumerate(ALPHAS)]).first()
-    if errs is None or errs[0] is None:
-        return 0.0
-    best = min(range(len(ALPHAS)), key=lambda i: (errs[f"a{i}"], i))
-    return ALPHAS[best]
+    errs = rows.groupBy("_class").agg(
+        *[F.sum(F.abs(actual - F.lit(a) * F.col("_mean"))).alias(f"a{i}") for i, a in enumerate(ALPHAS)]
+    )
+    out = {}
+    for r in errs.collect():
+        best = min(range(len(ALPHAS)), key=lambda i: (r[f"a{i}"], i))
+        out[r["_class"]] = ALPHAS[best]
+    return out
 
 
 def daily_movement_forecast(
     daily: DataFrame, start: date, train_days: int = 12, horizon_days: int = 2, holdout_days: int = 2
 ) -> DataFrame:
     """One forecast row per (counter_key, day) for the days after training."""
-    alpha = fit_alpha(daily, start, train_days, holdout_days)
+    alphas = fit_alphas(daily, start, train_days, holdout_days)
+    alpha = F.lit(0.0)
+    for cls, a in sorted(alphas.items()):
+        alpha = F.when(F.col("_class") == F.lit(cls), F.lit(a)).otherwise(alpha)
     means = _key_means(daily, start, train_days)
     out = _grid(means, start + timedelta(days=train_days), horizon_days)
-    return out.select("counter_key", "day", (F.lit(alpha) * F.col("_mean")).cast("double").alias("forecast"))
+    return out.select("counter_key", "day", (alpha * F.col("_mean")).cast("double").alias("forecast"))
