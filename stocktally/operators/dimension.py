@@ -119,12 +119,32 @@ def snapshot_reads(snapshots: DataFrame) -> DataFrame:
 
 
 def assign_snapshot(movements: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Attach ``snapshot_ts``, the read in force at each movement's arrival."""
-    reads = bounded_broadcast(snapshot_reads(snapshots))
-    cond = (F.col("valid_from").isNull() | (F.col("arrival_ts") >= F.col("valid_from"))) & (
-        F.col("valid_to").isNull() | (F.col("arrival_ts") < F.col("valid_to"))
+    """Attach ``snapshot_ts``, the read in force at each movement's arrival.
+
+    An equi-join on the arrival day: each read is listed for every day its
+    interval touches (open ends clamped to the first and last read's day),
+    and a movement's day is clamped the same way, so each movement meets
+    only the one to three reads of its day before the exact range test --
+    the cost does not grow with the number of reads in the span.
+    """
+    reads = snapshot_reads(snapshots)
+    first_day = snapshots.agg(F.to_date(F.min("snapshot_ts"))).scalar()
+    last_day = snapshots.agg(F.to_date(F.max("snapshot_ts"))).scalar()
+    lo = F.coalesce(F.to_date("valid_from"), first_day)
+    hi = F.coalesce(F.to_date("valid_to"), last_day)
+    by_day = reads.select(
+        "snapshot_ts", "valid_from", "valid_to", F.explode(F.sequence(lo, F.greatest(lo, hi))).alias("_day")
+    )
+    day = F.least(F.greatest(F.to_date("arrival_ts"), first_day), last_day)
+    cond = (F.col("_mday") == F.col("_day")) & (
+        (F.col("valid_from").isNull() | (F.col("arrival_ts") >= F.col("valid_from")))
+        & (F.col("valid_to").isNull() | (F.col("arrival_ts") < F.col("valid_to")))
+    )
+    return (
+        movements.withColumn("_mday", day)
+        .join(bounded_broadcast(by_day), cond, "inner")
+        .drop("valid_from", "valid_to", "_day", "_mday")
     )
-    return movements.join(reads, cond, "inner").drop("valid_from", "valid_to")
 
 
 def enrich(assigned: DataFrame, clean: DataFrame, how: str = "inner") -> DataFrame:
