@@ -23,23 +23,27 @@ _DAY = "_day"
 def running_sum(
     rows: DataFrame,
     key: str,
-    value: str,
+    value: str | list[str],
     order: tuple[str, ...] = ("arrival_ts", "seq"),
     time_col: str = "arrival_ts",
-    out: str = "running",
+    out: str | list[str] = "running",
 ) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over the key's rows up to and including this one."""
+    """Add running sums of ``value`` column(s) over the key's rows up to and
+    including each row, in ``order``; one output column per value column."""
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     rows = rows.withColumn(_DAY, F.to_date(F.col(time_col)))
-    per_day = rows.groupBy(key, _DAY).agg(F.sum(value).alias("_day_sum"))
+    per_day = rows.groupBy(key, _DAY).agg(*[F.sum(v).alias(f"_ds{i}") for i, v in enumerate(values)])
     before = Window.partitionBy(key).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(key, _DAY, F.coalesce(F.sum("_day_sum").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(key, _DAY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        rows.withColumn("_within", F.sum(value).over(within))
-        .join(offsets, [key, _DAY], "inner")
-        .withColumn(out, (F.col("_offset") + F.col("_within")).cast("bigint"))
-        .drop(_DAY, "_within", "_offset")
+    offsets = per_day.select(
+        key, _DAY, *[F.coalesce(F.sum(f"_ds{i}").over(before), F.lit(0)).alias(f"_off{i}") for i in range(len(values))]
     )
+    within = Window.partitionBy(key, _DAY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.select("*", *[F.sum(v).over(within).alias(f"_in{i}") for i, v in enumerate(values)])
+    rows = rows.join(offsets, [key, _DAY], "inner")
+    for i, o in enumerate(outs):
+        rows = rows.withColumn(o, (F.col(f"_off{i}") + F.col(f"_in{i}")).cast("bigint"))
+    return rows.drop(_DAY, *[f"_in{i}" for i in range(len(values))], *[f"_off{i}" for i in range(len(values))])
 
 
 def sessions(

@@ -228,8 +228,9 @@ def lookup_as_of(requests: DataFrame, ledger: DataFrame, store: DataFrame) -> Da
         F.lit(0).alias("_c"),
     )
     both = moves.unionByName(asks)
-    seen = sequences.running_sum(both, "counter_key", "_v", order=("_ts", "_kind", "_ord"), time_col="_ts", out="_sum")
-    seen = sequences.running_sum(seen, "counter_key", "_c", order=("_ts", "_kind", "_ord"), time_col="_ts", out="_cnt")
+    seen = sequences.running_sum(
+        both, "counter_key", ["_v", "_c"], order=("_ts", "_kind", "_ord"), time_col="_ts", out=["_sum", "_cnt"]
+    )
     answered = seen.where(F.col("_kind") == 1).select(
         F.col("_ord").alias("request_id"), "counter_key", "_sum", "_cnt"
     )

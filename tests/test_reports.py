@@ -27,3 +27,26 @@ def test_outlier_model_flags_a_keying_error(spark):
     ledger = spark.createDataFrame(rows, "seq long, counter_key string, branch string, sku string, arrival_ts timestamp, value long")
     flagged = {r.seq for r in outliers.movement_outliers(ledger).collect()}
     assert flagged == {99}
+
+
+def test_lookup_as_of_matches_brute_force(spark):
+    import random
+
+    from stocktally.plans.reports import lookup_as_of
+
+    rnd = random.Random(5)
+    keys = ["1|1|1", "1|1|2", "2|3|9"]
+    ledger_rows = [(i, rnd.choice(keys), at(rnd.randrange(0, 72)), rnd.randrange(-5, 6)) for i in range(200)]
+    store_rows = [("1|1|1", 100), ("9|9|9", -3)]
+    req_rows = [(i, at(rnd.randrange(-2, 80)), rnd.choice(keys + ["9|9|9", " 1|1|1", None, "", "7|7|7"])) for i in range(120)]
+    ledger = spark.createDataFrame(ledger_rows, "seq long, counter_key string, arrival_ts timestamp, value long")
+    store = spark.createDataFrame(store_rows, "counter_key string, total long")
+    requests = spark.createDataFrame(req_rows, "request_id long, request_ts timestamp, counter_key string")
+    got = {r.request_id: r.total for r in lookup_as_of(requests, ledger, store).collect()}
+    stored = dict(store_rows)
+    for rid, ts, key in req_rows:
+        moves = [v for _, k, t, v in ledger_rows if k == key and t <= ts]
+        expected = None
+        if key is not None and (key in stored or moves):
+            expected = stored.get(key, 0) + sum(moves)
+        assert got[rid] == expected, (rid, key)
