@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.operators import cdc, counters, dedup, dimension, routing
-from stocktally.settings import DEFAULT, CounterSettings, checkpoint_root
+from stocktally.settings import DEFAULT, CounterSettings, stage
 
 LEDGER_COLUMNS = [
     "seq",
@@ -71,15 +71,14 @@ class CounterRun:
     def classified(self) -> DataFrame:
         """Parse outcome of every message, staged once.
 
-        The payload is kept only for rejects.  The frame is written through
-        ``checkpoint`` to the shared checkpoint folder: every later stage
-        reads the staged rows instead of decoding JSON again, and a lost
-        executor recomputes from the staged files, not from the raw table.
+        The payload is kept only for rejects.  The frame is staged as Parquet
+        in the shared checkpoint folder: every later stage reads the staged
+        columns it needs instead of decoding JSON again, and a lost executor
+        re-reads the staged files, not the raw table.
         """
-        checkpoint_root(self.messages.sparkSession)
         c = cdc.classify_messages(self.messages, strict=self.settings.strict)
         c = c.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        return c.checkpoint(eager=True)
+        return stage(c, "classified")
 
     @cached_property
     def parse_rejects(self) -> DataFrame:
@@ -115,9 +114,9 @@ class CounterRun:
         return dimension.enrich(self.assigned, self.clean_dimension, "left")
 
     def stage_matched(self) -> None:
-        """Write the matched movements through a checkpoint, so that the
-        ledger and the rejects derived from them share one dedup pass."""
-        self.__dict__["matched"] = self.matched.checkpoint(eager=True)
+        """Stage the matched movements, so that the ledger and the rejects
+        derived from them share one dedup pass."""
+        self.__dict__["matched"] = stage(self.matched, "matched")
         for name in ("enriched", "unknown_branch", "routed", "route0", "keyed", "bad_values", "ledger", "counters", "rejects"):
             self.__dict__.pop(name, None)
 
