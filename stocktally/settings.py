@@ -43,6 +43,10 @@ class CounterSettings:
     # Dedup keys with more rows than this are resolved by the distributed
     # bucket walk instead of one in-memory fold per key.
     heavy_key_rows: int = 200_000
+    # The streaming dedup keeps state per hash bucket of keys (one Python
+    # call folds a bucket); None keeps state per key.  Raise it with the
+    # number of keys alive within one horizon.
+    dedup_state_buckets: int | None = 256
     extra: dict = field(default_factory=dict)
 
     @property

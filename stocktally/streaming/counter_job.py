@@ -39,7 +39,9 @@ def counter_stream_plan(raw: DataFrame, settings: CounterSettings = DEFAULT) ->
     classified = cdc.classify_messages(raw, strict=settings.strict)
     movements = classified.where(F.col("reason").isNull()).select(*cdc.MOVEMENT_COLUMNS, "payload")
     filtered = cdc.table_filter(movements, settings.source_table)
-    kept = stream_dedup(filtered, settings.dedup_keys, settings.horizon)
+    kept = stream_dedup(
+        filtered, settings.dedup_keys, settings.horizon, state_buckets=settings.dedup_state_buckets
+    )
     kept = kept.select(F.lit("kept").alias("kind"), *cdc.MOVEMENT_COLUMNS, "payload", F.lit(None).cast("string").alias("reason"))
     rejects = classified.where(F.col("reason").isNotNull()).select(
         F.lit("reject").alias("kind"),

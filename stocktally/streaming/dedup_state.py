@@ -1,11 +1,11 @@
 """Transaction dedup on a message stream.
 
-``stream_dedup`` is exact: per key it holds the arrival time of the last
-kept row in Spark's state store (``applyInPandasWithState``) and applies the
+``stream_dedup`` is exact: it holds the arrival time of each key's last kept
+row in Spark's state store (``applyInPandasWithState``) and applies the
 fixed-horizon rule to each micro-batch's rows in ``(arrival_ts, seq)`` order,
-so batch boundaries change nothing.  State of a key is dropped by an
-event-time timeout once the watermark passes ``last kept + horizon``: no
-later row can then fall within its horizon.
+so batch boundaries change nothing.  A key's state is dropped once the
+watermark passes ``last kept + horizon`` (event-time timeout): no later row
+can then fall within its horizon.
 
 ``stream_dedup_watermark`` is Spark's built-in
 ``dropDuplicatesWithinWatermark``: cheaper (no Python), and it guarantees only
@@ -26,6 +26,15 @@ from stocktally.operators.dedup import keep_positions
 
 STATE_SCHEMA = T.StructType([T.StructField("last_kept_us", T.LongType())])
 
+BUCKET_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("keys", T.ArrayType(T.StringType())),
+        T.StructField("last_kept_us", T.ArrayType(T.LongType())),
+    ]
+)
+
+_KEY = "_dedup_key"
+
 
 def _seconds(d: timedelta) -> str:
     return f"{int(d.total_seconds())} seconds"
@@ -53,21 +62,94 @@ def _state_fold(h_us: int, columns: list[str]):
     return fold
 
 
+def _bucket_fold(h_us: int, columns: list[str]):
+    """Fold all keys of one hash bucket at once.
+
+    State of the bucket: parallel arrays of keys and the arrival time of each
+    key's last kept row, pruned once the watermark passes kept + horizon.
+    Keys with one row in the batch are decided by one vectorised
+    comparison; only keys with several rows are folded one by one.
+    """
+
+    def fold(bucket, batches, state):
+        frames = [b for b in batches if len(b)]
+        if state.exists:
+            keys, last = state.get
+            known = pd.Series(np.asarray(last, dtype=np.int64), index=pd.Index(keys, dtype=object))
+        else:
+            known = pd.Series([], dtype=np.int64, index=pd.Index([], dtype=object))
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        known = known[known.to_numpy() + h_us > watermark_us]
+        out = None
+        if frames:
+            pdf = pd.concat(frames, ignore_index=True).sort_values([_KEY, "_t_us", "seq"], kind="mergesort")
+            k = pdf[_KEY].to_numpy(dtype=object)
+            t = pdf["_t_us"].to_numpy(dtype=np.int64)
+            prev = known.reindex(k).to_numpy(dtype=np.float64)
+            first = np.ones(len(k), dtype=bool)
+            first[1:] = k[1:] != k[:-1]
+            last_row = np.ones(len(k), dtype=bool)
+            last_row[:-1] = k[1:] != k[:-1]
+            single = first & last_row
+            keep = np.zeros(len(k), dtype=bool)
+            keep[single] = np.isnan(prev[single]) | (t[single] >= prev[single] + h_us)
+            starts = np.flatnonzero(first & ~single)
+            ends = np.flatnonzero(last_row & ~single) + 1
+            for a, b in zip(starts, ends):
+                seg = t[a:b]
+                s0 = 0
+                if not np.isnan(prev[a]):
+                    s0 = int(np.searchsorted(seg, int(prev[a]) + h_us, side="left"))
+                if s0 < len(seg):
+                    keep[a + s0 + keep_positions(seg[s0:], h_us)] = True
+            kept = pdf[keep]
+            if len(kept):
+                newest = kept.groupby(_KEY, sort=False)["_t_us"].max()
+                known = pd.concat([known[~known.index.isin(newest.index)], newest.astype(np.int64)])
+            out = kept[columns]
+        if len(known):
+            state.update((list(known.index), [int(x) for x in known.to_numpy()]))
+            expiry_ms = (int(known.min()) + h_us) // 1000
+            state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
+            state.remove()
+        if out is not None and len(out):
+            yield out
+
+    return fold
+
+
 def stream_dedup(
     movements: DataFrame,
     keys: tuple[str, ...] | list[str] = ("transaction_id",),
     horizon: timedelta = timedelta(hours=10),
     watermark_delay: timedelta = timedelta(minutes=1),
+    state_buckets: int | None = 256,
 ) -> DataFrame:
-    """Exact fixed-horizon dedup of a stream of movements (arrival order)."""
+    """Exact fixed-horizon dedup of a stream of movements (arrival order).
+
+    ``state_buckets``: keys are hashed into this many state groups and each
+    Python call folds a whole bucket, which amortises the per-call cost over
+    many keys; each touched bucket's live state is rewritten per batch, so
+    raise it with the live key count.  ``None`` keeps one state row per key
+    (one Python call per key and per expiry).
+    """
     h_us = int(horizon.total_seconds() * 1_000_000)
     columns = list(movements.columns)
     out_schema = movements.schema
     rows = movements.withColumn("_t_us", F.unix_micros("arrival_ts")).withWatermark(
         "arrival_ts", _seconds(watermark_delay)
     )
-    return rows.groupBy(*keys).applyInPandasWithState(
-        _state_fold(h_us, columns), out_schema, STATE_SCHEMA, "append", "EventTimeTimeout"
+    if state_buckets is None:
+        return rows.groupBy(*keys).applyInPandasWithState(
+            _state_fold(h_us, columns), out_schema, STATE_SCHEMA, "append", "EventTimeTimeout"
+        )
+    key = F.to_json(F.array(*[F.col(c) for c in keys])) if len(keys) > 1 else F.col(keys[0])
+    rows = rows.withColumn(_KEY, key).withColumn(
+        "_bucket", F.pmod(F.xxhash64(F.col(_KEY)), F.lit(state_buckets))
+    )
+    return rows.groupBy("_bucket").applyInPandasWithState(
+        _bucket_fold(h_us, columns), out_schema, BUCKET_STATE_SCHEMA, "append", "EventTimeTimeout"
     )
 
 

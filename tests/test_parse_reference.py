@@ -1,0 +1,68 @@
+"""The JVM-side parser against an independent Python reading of the rules,
+over every message of the sf0.01 and odd tables."""
+
+import json
+import os
+
+import pytest
+
+from stocktally.operators import cdc
+from stocktally.sources import read_messages, table_path
+
+ENVELOPE = {"before", "after", "source", "op", "ts_ms", "transaction"}
+FIELDS = [("branch_id_no", "branch"), ("sku_no", "sku"), ("transaction_id", "transaction_id"), ("value", "value")]
+
+
+def _reject_constant(name):
+    raise ValueError(name)
+
+
+def text(v):
+    """Text of a JSON scalar; None when the rule is not checked here."""
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return str(v)
+    if isinstance(v, str):
+        return v
+    return ...
+
+
+def reference(payload):
+    if payload is None or payload.strip() == "":
+        return "malformed_json", None
+    try:
+        obj, _ = json.JSONDecoder(parse_constant=_reject_constant).raw_decode(payload.lstrip())
+    except ValueError:
+        return "malformed_json", None
+    if not isinstance(obj, dict):
+        return "malformed_json", None
+    after, source = obj.get("after"), obj.get("source")
+    if not isinstance(after, (dict, type(None))) or not isinstance(source, (dict, type(None))):
+        return "malformed_json", None
+    if set(obj) - ENVELOPE:
+        return "unknown_field", None
+    fields = {dst: text((after or {}).get(src)) for src, dst in FIELDS}
+    fields["source_table"] = text((source or {}).get("table"))
+    if after is None or source is None or any(v is None for v in fields.values()):
+        return "missing_field", fields
+    return None, fields
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_parser_agrees_with_reference(spark, data_dir, tables):
+    msgs = read_messages(spark, table_path(os.path.join(data_dir, tables), "cdc_messages"))
+    got = {r.seq: r for r in cdc.classify_messages(msgs).collect()}
+    mismatches = []
+    for seq, r in got.items():
+        reason, fields = reference(r.payload)
+        if reason != r.reason:
+            mismatches.append((seq, reason, r.reason, r.payload[:120] if r.payload else r.payload))
+            continue
+        if fields:
+            for name, expected in fields.items():
+                if expected is not ... and expected != getattr(r, name):
+                    mismatches.append((seq, name, expected, getattr(r, name)))
+    assert mismatches == []

@@ -75,3 +75,30 @@ def test_stream_dedup_keeps_table_rows_across_batches(spark):
     out = dedup_stream_to_table(spark, feed + "/*", scratch_path(spark, "test-dd"), scratch_path(spark, "test-dd-ck"))
     table = dedup.txn_dedup(CounterRun(msgs, snapshots(spark, F2_DIM)).filtered)
     assert {r.seq for r in out.collect()} == {r.seq for r in table.collect()} == {1, 3, 6, 7}
+
+
+@pytest.mark.parametrize("buckets", [None, 1, 4])
+def test_stream_dedup_state_layouts_agree(spark, buckets):
+    import random
+
+    from stocktally.settings import CounterSettings
+
+    rnd = random.Random(9)
+    rows = [(i, round(rnd.uniform(0, 60) * 2) / 2, f"t{rnd.randrange(6)}") for i in range(1, 120)]
+    msgs = messages(spark, [(s, h, change_event(10, 1, t, 1)) for s, h, t in rows])
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    cuts = [(ordered[i][0], ordered[i][0] + 1) for i in range(len(ordered))]
+    groups = [cuts[i:i + 20] for i in range(0, len(cuts), 20)]
+    feed = scratch_path(spark, "test-feed")
+    os.makedirs(feed)
+    base = time.time() - 1000
+    for i, group in enumerate(groups):
+        seqs = ",".join(str(lo) for lo, _ in group)
+        part = os.path.join(feed, f"part-{i:03d}")
+        msgs.where(f"seq IN ({seqs})").coalesce(1).write.parquet(part)
+        for name in os.listdir(part):
+            os.utime(os.path.join(part, name), (base + 10 * i, base + 10 * i))
+    settings = CounterSettings(dedup_state_buckets=buckets)
+    out = dedup_stream_to_table(spark, feed + "/*", scratch_path(spark, "o"), scratch_path(spark, "c"), settings=settings)
+    table = dedup.txn_dedup(CounterRun(msgs, snapshots(spark, F2_DIM)).filtered)
+    assert {r.seq for r in out.collect()} == {r.seq for r in table.collect()}
