@@ -315,6 +315,10 @@ def counter_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return reports.counter_key_collisions(counter_run(spark, folder).ledger, DEFAULT.separator)
 
 
+def split_counters(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.split_counters(counter_run(spark, folder).ledger)
+
+
 def top_movers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_movers(counter_run(spark, folder).counters, 100)
 

@@ -128,6 +128,30 @@ def counter_key_collisions(ledger: DataFrame, separator: str = "|") -> DataFrame
     )
 
 
+def split_counters(ledger: DataFrame) -> DataFrame:
+    """Branch and SKU pairs whose movements were counted under two or more
+    company keys -- the branch moved company between reads of the branch
+    view, so its stock is split over several counters that store
+    applications must add up.
+
+    One row per such (branch, sku): companies (sorted), counters, movements
+    and the net per company as a map.
+    """
+    per = ledger.groupBy("branch", "sku", "company").agg(
+        F.sum("value").cast("bigint").alias("_net"), F.count(F.lit(1)).alias("_n")
+    )
+    return (
+        per.groupBy("branch", "sku")
+        .agg(
+            F.array_sort(F.collect_list("company")).alias("companies"),
+            F.count(F.lit(1)).alias("counters"),
+            F.sum("_n").alias("movements"),
+            F.map_from_entries(F.array_sort(F.collect_list(F.struct("company", "_net")))).alias("net_by_company"),
+        )
+        .where(F.col("counters") >= 2)
+    )
+
+
 def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 

@@ -201,3 +201,17 @@ def test_dedup_and_dimension_laws(run):
     assert sum(r.movements for r in cov) == len(kept)
     assert sum(r.matched for r in cov) == len(enriched)
     assert all(r.movements == r.matched + r.unknown_branch for r in cov)
+
+
+def test_split_counters(run, ledger):
+    got = {(r.branch, r.sku): r for r in reports.split_counters(run.ledger).collect()}
+    per = defaultdict(lambda: defaultdict(int))
+    n = defaultdict(int)
+    for r in ledger:
+        per[(r.branch, r.sku)][r.company] += r.value
+        n[(r.branch, r.sku)] += 1
+    exp = {k: v for k, v in per.items() if len(v) >= 2}
+    assert set(got) == set(exp)
+    for k, v in exp.items():
+        assert got[k].companies == sorted(v) and got[k].counters == len(v) and got[k].movements == n[k]
+        assert dict(got[k].net_by_company) == dict(v)
