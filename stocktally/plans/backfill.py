@@ -95,9 +95,13 @@ class CounterRun:
     @cached_property
     def kept(self) -> DataFrame:
         s = self.settings
-        return dedup.txn_dedup(
-            self.filtered, s.dedup_keys, s.horizon, s.heavy_key_rows, self.max_key_rows
-        )
+        bound = self.max_key_rows
+        if bound is None:
+            # Row count of the staged Parquet (footer metadata only): no key
+            # can hold more rows than the table, so when the table is below
+            # the heavy-key threshold the probe for heavy keys is skipped.
+            bound = self.classified.count()
+        return dedup.txn_dedup(self.filtered, s.dedup_keys, s.horizon, s.heavy_key_rows, bound)
 
     @cached_property
     def assigned(self) -> DataFrame:

@@ -27,6 +27,8 @@ def text(v):
         return str(v)
     if isinstance(v, str):
         return v
+    if isinstance(v, float) and (v == 0 or 1e-3 <= abs(v) < 1e7):
+        return repr(v)
     return ...
 
 
