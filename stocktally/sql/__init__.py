@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``.sql`` file beside this module is named after the job it checks and
 reads the input tables as views of the same names.  Tests run the file in

@@ -11,7 +11,7 @@ COLS = "seq long, arrival_ts timestamp, branch string, sku string, transaction_i
 
 
 def brute_force(rows, horizon_h=10.0, keyfn=lambda r: r[2]):
-    """Reference fold: rows are (seq, hours, txn, sku)."""
+    """Brute-force fold: rows are (seq, hours, txn, sku)."""
     kept, owner = set(), {}
     last = {}
     for seq, h, txn, sku in sorted(rows, key=lambda r: (r[1], r[0])):

@@ -32,7 +32,7 @@ def text(v):
     return ...
 
 
-def reference(payload):
+def python_reading(payload):
     if payload is None or payload.strip() == "":
         return "malformed_json", None
     try:
@@ -54,12 +54,12 @@ def reference(payload):
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_parser_agrees_with_reference(spark, data_dir, tables):
+def test_parser_agrees_with_python_reading(spark, data_dir, tables):
     msgs = read_messages(spark, table_path(os.path.join(data_dir, tables), "cdc_messages"))
     got = {r.seq: r for r in cdc.classify_messages(msgs).collect()}
     mismatches = []
     for seq, r in got.items():
-        reason, fields = reference(r.payload)
+        reason, fields = python_reading(r.payload)
         if reason != r.reason:
             mismatches.append((seq, reason, r.reason, r.payload[:120] if r.payload else r.payload))
             continue

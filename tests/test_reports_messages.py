@@ -9,14 +9,14 @@ import pytest
 
 from stocktally import jobs
 from stocktally.plans import reports
-from tests.test_parse_reference import ENVELOPE, reference, text
+from tests.test_parse_rules import ENVELOPE, python_reading, text
 
 EPOCH = datetime(1970, 1, 1)
 
 
 def decode(payload):
     """Top-level object of a payload that parses, else None."""
-    reason, _ = reference(payload)
+    reason, _ = python_reading(payload)
     if reason == "malformed_json":
         return None
     return json.JSONDecoder().raw_decode(payload.lstrip())[0]
@@ -50,7 +50,7 @@ def parsed(msgs):
     """Strictly parsed messages: seq -> (row, object, fields)."""
     out = {}
     for r in msgs:
-        reason, fields = reference(r.payload)
+        reason, fields = python_reading(r.payload)
         if reason in (None, "missing_field"):
             out[r.seq] = (r, decode(r.payload), fields)
     return out
