@@ -10,10 +10,10 @@ depends on the last kept row, a fold that no built-in window expresses.  The
 table form is planned in three tiers so that no group is ever gathered
 without a bound:
 
-1. A per-key aggregate (partial, map-side combined, so a hot key costs one
-   small record per task) finds keys whose rows all fall within one horizon
-   of their first row.  Only that first row is kept, and it is produced by
-   the aggregate itself.  Almost every key is of this kind.
+1. A per-key hash aggregate (partial, map-side combined, so a hot key costs
+   one small record per task) finds each key's first row and whether all its
+   rows fall within one horizon of it; then only that first row is kept.
+   Almost every key is of this kind.
 2. Keys spanning more than a horizon with at most ``heavy_key_rows`` rows are
    folded per key inside the JVM (``collect_list``, ``array_sort``,
    ``aggregate``); only kept rows are appended, so the fold is linear.
@@ -62,12 +62,37 @@ def keep_positions(t_us: np.ndarray, h_us: int) -> np.ndarray:
     return np.asarray(out, dtype=np.int64)
 
 
-def _summary(rows: DataFrame, keys: list[str], value_cols: list[str], h_us: int) -> DataFrame:
-    first = F.min(F.struct(F.col(_T), F.col("seq"), *[F.col(c) for c in value_cols]))
+# (time, seq) packed into one decimal so that "first row" is a plain ``min``,
+# which Spark aggregates by hash (a struct minimum would force a sort).
+_SHIFT = "100000000000000000000"  # 10^20 > seq + 2^63
+_SEQ_OFFSET = "9223372036854775808"  # 2^63, keeps the seq part non-negative
+
+
+def _packed() -> F.Column:
+    shift = F.lit(_SHIFT).cast("decimal(21,0)")
+    seq = F.col("seq").cast("decimal(20,0)") + F.lit(_SEQ_OFFSET).cast("decimal(20,0)")
+    return F.col(_T).cast("decimal(17,0)") * shift + seq
+
+
+def _summary(rows: DataFrame, keys: list[str], h_us: int) -> DataFrame:
+    """Per key: row count, first row's seq, and whether all rows fall within
+    one horizon of the first (then only the first row is kept)."""
+    shift = F.lit(_SHIFT).cast("decimal(21,0)")
+    first_seq = (F.pmod(F.col("_first"), shift) - F.lit(_SEQ_OFFSET).cast("decimal(20,0)")).cast("long")
     return (
         rows.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), first.alias("_first"), F.max(_T).alias("_last"))
-        .withColumn("_single", F.col("_last") < F.col("_first").getField(_T) + F.lit(h_us))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min(_packed()).alias("_first"),
+            F.min(_T).alias("_first_t"),
+            F.max(_T).alias("_last"),
+        )
+        .select(
+            *keys,
+            "_n",
+            first_seq.alias("_first_seq"),
+            (F.col("_last") < F.col("_first_t") + F.lit(h_us)).alias("_single"),
+        )
     )
 
 
@@ -148,20 +173,19 @@ def txn_dedup(
 
     ``max_key_rows`` is an optional upper bound on the rows one key can hold
     (the input's row count will do).  When it is at most ``heavy_key_rows``
-    no key can be heavy and the check for heavy keys, which costs a pass over
-    the input, is skipped.
+    no key can be heavy and the probe for heavy keys, which costs a pass
+    over the input, is skipped.
     """
     keys = list(keys)
     h_us = _horizon_us(horizon)
     out_cols = movements.columns
-    value_cols = [c for c in out_cols if c not in keys and c != "seq"]
     rows = _with_time(movements, h_us)
-    summary = _summary(rows, keys, value_cols, h_us)
-
-    single = summary.where(F.col("_single")).select(*keys, "_first.*").select(*out_cols)
-
-    multi_keys = summary.where(~F.col("_single")).select(*keys, "_n")
-    multi = rows.join(multi_keys, keys, "inner")
+    # One join of the rows with their key's summary serves all three tiers;
+    # a hot key's rows are split over tasks by adaptive skew-join handling
+    # (the summary side holds one row per key).
+    tagged = rows.join(_summary(rows, keys, h_us), keys, "inner")
+    single = tagged.where(F.col("_single") & (F.col("seq") == F.col("_first_seq"))).select(*out_cols)
+    multi = tagged.where(~F.col("_single"))
     light = _jvm_fold(multi.where(F.col("_n") <= F.lit(heavy_key_rows)), keys, out_cols, h_us)
     result = single.unionByName(light)
     if max_key_rows is None or max_key_rows > heavy_key_rows:
