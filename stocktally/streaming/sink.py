@@ -3,8 +3,10 @@
 Layout under the store folder:
 
 * ``base/version=V``       -- totals folded up to version V;
-* ``base_log/version=V``   -- written after the base: the batch commits
-                              folded into it (readers pick the greatest V);
+* ``base_log/version=V``   -- written after the base: per run, the last
+                              batch folded into it (batches of a run commit
+                              in order, so that one number per run suffices;
+                              readers pick the greatest V);
 * ``batches/run=R/batch=B/attempt=A`` -- one batch attempt: its per-key
                               deltas, rejects and ledger rows in one table,
                               told apart by ``kind``;
@@ -80,7 +82,7 @@ BASE_SCHEMA = T.StructType(
 )
 BASE_LOG_SCHEMA = T.StructType(
     [
-        T.StructField("folded", T.ArrayType(T.StringType())),
+        T.StructField("folded", T.MapType(T.StringType(), T.LongType())),
         T.StructField("version", T.LongType()),
     ]
 )
@@ -110,7 +112,7 @@ class CounterStore:
             base = self.spark.createDataFrame([], "counter_key string, total bigint, updated_ts timestamp")
         if "updated_ts" not in base.columns:
             base = base.withColumn("updated_ts", F.lit(None).cast("timestamp"))
-        self._write_base(base.select("counter_key", "total", "updated_ts"), 0, [])
+        self._write_base(base.select("counter_key", "total", "updated_ts"), 0, {})
 
     def is_committed(self, run: str, batch: int) -> bool:
         """True once the batch's commit record is complete (its ``_SUCCESS``
@@ -158,11 +160,16 @@ class CounterStore:
         Commit records stay, so a later replay of a folded batch is still
         skipped.
         """
-        version, _ = self._current()
-        totals = self.totals()
+        version, folded = self._current()
+        upto = dict(folded)
         committed = self._committed()
-        folded = [] if committed is None else [r.key for r in committed.select(self._commit_key().alias("key")).collect()]
-        self._write_base(totals, version + 1, folded)
+        if committed is not None:
+            # One row per run of the job (a new checkpoint starts a new run).
+            for r in committed.groupBy("run").agg(F.max("batch").alias("b")).collect():
+                upto[r.run] = max(upto.get(r.run, -1), r.b)
+        # Fold exactly the commits seen above; a batch committing meanwhile
+        # has a greater batch id and stays pending for the new base.
+        self._write_base(self._totals(version, folded, upto), version + 1, upto)
         return version + 1
 
     # -- reading -------------------------------------------------------------
@@ -170,11 +177,14 @@ class CounterStore:
     def totals(self) -> DataFrame:
         """One row per key: ``counter_key, total, updated_ts``."""
         version, folded = self._current()
+        return self._totals(version, folded)
+
+    def _totals(self, version: int, folded: dict, upto: dict | None = None) -> DataFrame:
         base = self.spark.read.schema(BASE_SCHEMA).parquet(f"{self.path}/base").where(
             F.col("version") == F.lit(version)
         )
         parts = [base.select("counter_key", F.col("total").alias("delta"), F.col("updated_ts").alias("last_arrival"))]
-        pending = self._pending(folded)
+        pending = self._pending(folded, upto)
         if pending is not None:
             parts.append(pending.select("counter_key", "delta", "last_arrival"))
         rows = parts[0]
@@ -200,39 +210,44 @@ class CounterStore:
 
     # -- internals -------------------------------------------------------------
 
-    @staticmethod
-    def _commit_key() -> F.Column:
-        return F.concat_ws("/", "run", F.col("batch").cast("string"), "attempt")
-
     def _committed(self) -> DataFrame | None:
         schema = T.StructType([COMMIT_SCHEMA["attempt"], COMMIT_SCHEMA["committed_at"], COMMIT_SCHEMA["run"], COMMIT_SCHEMA["batch"]])
         return _try_read(self.spark, f"{self.path}/commits", schema)
 
-    def _pending(self, folded: list[str]) -> DataFrame | None:
+    def _pending(self, folded: dict, upto: dict | None = None) -> DataFrame | None:
         commits = self._committed()
         deltas = _try_read(self.spark, f"{self.path}/batches", OUTPUT_SCHEMA)
         if commits is None or deltas is None:
             return None
         deltas = deltas.where(F.col("kind") == "delta")
-        live = commits.select("run", "batch", "attempt").where(~self._commit_key().isin(folded) if folded else F.lit(True))
+        done = F.lit(-1).cast("long")
+        for run, batch in folded.items():
+            done = F.when(F.col("run") == F.lit(run), F.lit(batch)).otherwise(done)
+        live = commits.select("run", "batch", "attempt").where(F.col("batch") > done)
+        if upto is not None:
+            last = F.lit(-1).cast("long")
+            for run, batch in upto.items():
+                last = F.when(F.col("run") == F.lit(run), F.lit(batch)).otherwise(last)
+            live = live.where(F.col("batch") <= last)
         # One row per committed batch: small, and bounded by the batches
         # since the last compaction.
         return deltas.join(F.broadcast(live), ["run", "batch", "attempt"], "left_semi")
 
     def _base_versions(self) -> list:
+        """The fold log: one small row per compaction."""
         log = _try_read(self.spark, f"{self.path}/base_log", BASE_LOG_SCHEMA)
         if log is None:
             return []
         return log.collect()
 
-    def _current(self) -> tuple[int, list[str]]:
+    def _current(self) -> tuple[int, dict]:
         rows = self._base_versions()
         if not rows:
             raise RuntimeError(f"counter store at {self.path} is not initialised")
         last = max(rows, key=lambda r: r.version)
-        return last.version, list(last.folded)
+        return last.version, dict(last.folded or {})
 
-    def _write_base(self, totals: DataFrame, version: int, folded: list[str]) -> None:
+    def _write_base(self, totals: DataFrame, version: int, folded: dict) -> None:
         totals.select("counter_key", "total", "updated_ts").write.parquet(f"{self.path}/base/version={version}")
-        log = self.spark.createDataFrame([(folded,)], "folded array<string>")
+        log = self.spark.createDataFrame([(folded,)], "folded map<string,bigint>")
         log.coalesce(1).write.parquet(f"{self.path}/base_log/version={version}")

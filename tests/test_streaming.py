@@ -102,3 +102,23 @@ def test_stream_dedup_state_layouts_agree(spark, buckets):
     out = dedup_stream_to_table(spark, feed + "/*", scratch_path(spark, "o"), scratch_path(spark, "c"), settings=settings)
     table = dedup.txn_dedup(CounterRun(msgs, snapshots(spark, F2_DIM)).filtered)
     assert {r.seq for r in out.collect()} == {r.seq for r in table.collect()}
+
+
+def test_store_compaction_keeps_totals_and_skips_replays(spark):
+    store = CounterStore(spark, scratch_path(spark, "test-store"))
+    store.initialise(spark.createDataFrame([("a", 5), ("b", -1)], "counter_key string, total bigint"))
+
+    def deltas(rows):
+        return spark.createDataFrame([(k, d, None) for k, d in rows], "counter_key string, delta bigint, last_arrival timestamp")
+
+    assert store.apply_batch("r1", 0, deltas([("a", 2), ("c", 3)]))
+    assert store.apply_batch("r1", 1, deltas([("b", 1)]))
+    assert not store.apply_batch("r1", 1, deltas([("b", 1)]))
+    store.compact()
+    assert not store.apply_batch("r1", 0, deltas([("a", 2), ("c", 3)]))
+    assert store.apply_batch("r1", 2, deltas([("a", -7)]))
+    assert store.apply_batch("r2", 0, deltas([("c", 1)]))
+    expected = {"a": 0, "b": 0, "c": 4}
+    assert {r.counter_key: r.total for r in store.totals().collect()} == expected
+    store.compact()
+    assert {r.counter_key: r.total for r in store.totals().collect()} == expected
