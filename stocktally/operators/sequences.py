@@ -3,13 +3,15 @@
 A running sum or a sessionization ordered within a key is naturally a window
 partitioned by that key -- which puts a hot key (one branch sending a tenth of
 all messages, one counter holding a large share of the movements) into a
-single task.  These helpers split each key's timeline into day buckets:
+single task.  These helpers split each key's timeline into time buckets
+(``unit``, one minute by default):
 
-1. a window partitioned by ``(key, day)`` does the ordered work inside a day;
-2. a small per-``(key, day)`` aggregate, prefixed over the key's days (at most
-   the number of days in the span per key), carries state across days.
+1. a window partitioned by ``(key, bucket)`` does the ordered work inside a
+   bucket;
+2. a small per-``(key, bucket)`` aggregate, prefixed over the key's buckets
+   (one row per active minute of the key), carries state across buckets.
 
-Per-task work is then bounded by one key-day, whatever the key's share.
+Per-task work is then bounded by one key-minute, whatever the key's share.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_DAY = "_day"
+_BUCKET = "_bucket"
 
 
 def running_sum(
@@ -27,23 +29,24 @@ def running_sum(
     order: tuple[str, ...] = ("arrival_ts", "seq"),
     time_col: str = "arrival_ts",
     out: str | list[str] = "running",
+    unit: str = "minute",
 ) -> DataFrame:
     """Add running sums of ``value`` column(s) over the key's rows up to and
     including each row, in ``order``; one output column per value column."""
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
-    rows = rows.withColumn(_DAY, F.to_date(F.col(time_col)))
-    per_day = rows.groupBy(key, _DAY).agg(*[F.sum(v).alias(f"_ds{i}") for i, v in enumerate(values)])
-    before = Window.partitionBy(key).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(
-        key, _DAY, *[F.coalesce(F.sum(f"_ds{i}").over(before), F.lit(0)).alias(f"_off{i}") for i in range(len(values))]
+    rows = rows.withColumn(_BUCKET, F.date_trunc(unit, F.col(time_col)))
+    per_bucket = rows.groupBy(key, _BUCKET).agg(*[F.sum(v).alias(f"_ds{i}") for i, v in enumerate(values)])
+    before = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        key, _BUCKET, *[F.coalesce(F.sum(f"_ds{i}").over(before), F.lit(0)).alias(f"_off{i}") for i in range(len(values))]
     )
-    within = Window.partitionBy(key, _DAY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(key, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.select("*", *[F.sum(v).over(within).alias(f"_in{i}") for i, v in enumerate(values)])
-    rows = rows.join(offsets, [key, _DAY], "inner")
+    rows = rows.join(offsets, [key, _BUCKET], "inner")
     for i, o in enumerate(outs):
         rows = rows.withColumn(o, (F.col(f"_off{i}") + F.col(f"_in{i}")).cast("bigint"))
-    return rows.drop(_DAY, *[f"_in{i}" for i in range(len(values))], *[f"_off{i}" for i in range(len(values))])
+    return rows.drop(_BUCKET, *[f"_in{i}" for i in range(len(values))], *[f"_off{i}" for i in range(len(values))])
 
 
 def sessions(
@@ -52,6 +55,7 @@ def sessions(
     gap_us: int,
     time_col: str = "arrival_ts",
     tie: str = "seq",
+    unit: str = "minute",
 ) -> DataFrame:
     """Sessions per key: a new one starts when a row arrives more than the gap
     after the previous row (exactly the gap stays in the session).
@@ -59,28 +63,28 @@ def sessions(
     Returns ``key, session_start, session_end, movements``.
     """
     t = F.unix_micros(F.col(time_col))
-    rows = rows.select(key, time_col, tie).withColumn("_t", t).withColumn(_DAY, F.to_date(F.col(time_col)))
-    w_day = Window.partitionBy(key, _DAY).orderBy("_t", tie)
-    rows = rows.withColumn("_prev", F.lag("_t").over(w_day))
-    # Last arrival of the key on its previous active day, for each day's first row.
-    days = rows.groupBy(key, _DAY).agg(F.max("_t").alias("_day_last"))
-    w_days = Window.partitionBy(key).orderBy(_DAY)
-    days = days.select(key, _DAY, F.lag("_day_last").over(w_days).alias("_prev_day_last"))
-    rows = rows.join(days, [key, _DAY], "inner").withColumn(
-        "_prev", F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
+    rows = rows.select(key, time_col, tie).withColumn("_t", t).withColumn(_BUCKET, F.date_trunc(unit, F.col(time_col)))
+    w_bucket = Window.partitionBy(key, _BUCKET).orderBy("_t", tie)
+    rows = rows.withColumn("_prev", F.lag("_t").over(w_bucket))
+    # Last arrival of the key in its previous active bucket, for each bucket's first row.
+    buckets = rows.groupBy(key, _BUCKET).agg(F.max("_t").alias("_bucket_last"))
+    w_buckets = Window.partitionBy(key).orderBy(_BUCKET)
+    buckets = buckets.select(key, _BUCKET, F.lag("_bucket_last").over(w_buckets).alias("_prev_bucket_last"))
+    rows = rows.join(buckets, [key, _BUCKET], "inner").withColumn(
+        "_prev", F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
     )
     rows = rows.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > F.lit(gap_us)), F.col("_t"))
     )
     # Session of a row = latest start at or before it: a running max inside the
-    # day, else the latest start of the key's earlier days.
-    upto = Window.partitionBy(key, _DAY).orderBy("_t", tie).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_sess_in_day", F.max("_start").over(upto))
-    starts = rows.groupBy(key, _DAY).agg(F.max("_start").alias("_day_start"))
-    before = Window.partitionBy(key).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select(key, _DAY, F.max("_day_start").over(before).alias("_carry"))
-    rows = rows.join(starts, [key, _DAY], "inner").withColumn(
-        "_sess", F.coalesce(F.col("_sess_in_day"), F.col("_carry"))
+    # bucket, else the latest start of the key's earlier buckets.
+    upto = Window.partitionBy(key, _BUCKET).orderBy("_t", tie).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_sess_in_bucket", F.max("_start").over(upto))
+    starts = rows.groupBy(key, _BUCKET).agg(F.max("_start").alias("_bucket_start"))
+    before = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.select(key, _BUCKET, F.max("_bucket_start").over(before).alias("_carry"))
+    rows = rows.join(starts, [key, _BUCKET], "inner").withColumn(
+        "_sess", F.coalesce(F.col("_sess_in_bucket"), F.col("_carry"))
     )
     return rows.groupBy(key, "_sess").agg(
         F.min(time_col).alias("session_start"),
