@@ -1,8 +1,6 @@
 import random
-from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from stocktally.operators import dedup
 from tests.conftest import at

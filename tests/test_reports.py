@@ -1,7 +1,5 @@
 from datetime import date, timedelta
 
-from pyspark.sql import functions as F
-
 from stocktally.plans import forecast, outliers
 from tests.conftest import at
 

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from stocktally import jobs
-from stocktally.plans import reports
+
 from tests.test_parse_rules import ENVELOPE, python_reading, text
 
 EPOCH = datetime(1970, 1, 1)
