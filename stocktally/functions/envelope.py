@@ -20,7 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Fields of a movement row inside ``after``/``before``, with the output names.
+# Default field mapping: keys of a movement row inside ``after``/``before``
+# and the movement column each one fills.
 ROW_FIELDS = (
     ("branch_id_no", "branch"),
     ("sku_no", "sku"),
@@ -30,7 +31,13 @@ ROW_FIELDS = (
 
 CORRUPT_FIELD = "_corrupt_record"
 
-ROW_SCHEMA = T.StructType([T.StructField(src, T.StringType()) for src, _ in ROW_FIELDS])
+
+def row_schema(fields=ROW_FIELDS) -> T.StructType:
+    """``after``/``before`` as a struct of the wanted keys, all read as text."""
+    return T.StructType([T.StructField(src, T.StringType()) for src, _ in fields])
+
+
+ROW_SCHEMA = row_schema()
 
 SOURCE_SCHEMA = T.StructType(
     [
@@ -39,19 +46,23 @@ SOURCE_SCHEMA = T.StructType(
     ]
 )
 
-# ``before`` and ``transaction`` accept any JSON and are kept as JSON text;
-# ``after`` and ``source`` must be objects (or null/absent).
-ENVELOPE_SCHEMA = T.StructType(
-    [
-        T.StructField("before", T.StringType()),
-        T.StructField("after", ROW_SCHEMA),
-        T.StructField("source", SOURCE_SCHEMA),
-        T.StructField("op", T.StringType()),
-        T.StructField("ts_ms", T.StringType()),
-        T.StructField("transaction", T.StringType()),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
-    ]
-)
+def envelope_schema(fields=ROW_FIELDS) -> T.StructType:
+    """``before`` and ``transaction`` accept any JSON and are kept as JSON
+    text; ``after`` and ``source`` must be objects (or null/absent)."""
+    return T.StructType(
+        [
+            T.StructField("before", T.StringType()),
+            T.StructField("after", row_schema(fields)),
+            T.StructField("source", SOURCE_SCHEMA),
+            T.StructField("op", T.StringType()),
+            T.StructField("ts_ms", T.StringType()),
+            T.StructField("transaction", T.StringType()),
+            T.StructField(CORRUPT_FIELD, T.StringType()),
+        ]
+    )
+
+
+ENVELOPE_SCHEMA = envelope_schema()
 
 # Same envelope, but ``after`` and ``source`` kept as JSON text so that their
 # keys can be profiled.
@@ -77,9 +88,9 @@ JSON_OPTIONS = {
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
-def parse_envelope(payload: Column) -> Column:
+def parse_envelope(payload: Column, fields=ROW_FIELDS) -> Column:
     """Decode a payload column into the envelope struct (null for null/empty)."""
-    return F.from_json(payload, ENVELOPE_SCHEMA, JSON_OPTIONS)
+    return F.from_json(payload, envelope_schema(fields), JSON_OPTIONS)
 
 
 def bigint_text(text: Column) -> Column:

@@ -51,12 +51,16 @@ REJECT_COLUMNS = ["seq", "payload", "reason"]
 _KNOWN_KEYS = ", ".join(f"'{k}'" for k in ENVELOPE_KEYS)
 
 
-def classify_messages(messages: DataFrame, strict: bool = True, keep_before: bool = False) -> DataFrame:
+def classify_messages(
+    messages: DataFrame, strict: bool = True, keep_before: bool = False, fields=ROW_FIELDS
+) -> DataFrame:
     """Decode each message and attach its parse outcome.
 
     Output columns: ``seq, arrival_ts, payload, reason`` plus the envelope
     columns of ``PARSED_COLUMNS`` (and ``before_text`` when asked).
-    ``reason`` is null for a message that becomes a movement.
+    ``reason`` is null for a message that becomes a movement.  ``fields``
+    maps keys of ``after`` to the movement columns ``branch``, ``sku``,
+    ``transaction_id`` and ``value``.
 
     * ``malformed_json``: null, empty, not one JSON object, single quotes,
       NaN, truncated, or ``after``/``source`` not an object.
@@ -64,7 +68,7 @@ def classify_messages(messages: DataFrame, strict: bool = True, keep_before: boo
     * ``missing_field``: ``after`` or ``source`` null/absent, or a movement
       field or ``source.table`` null/absent (names are case-sensitive).
     """
-    env = parse_envelope(F.col("payload"))
+    env = parse_envelope(F.col("payload"), fields)
     # The one-element ``inline`` is a plan barrier: filters on parsed fields
     # stay above it, so each payload is decoded once instead of once per
     # pushed-down predicate.
@@ -85,14 +89,14 @@ def classify_messages(messages: DataFrame, strict: bool = True, keep_before: boo
         )
     else:
         unknown = F.lit(False)
-    row_cols = [F.col(f"env.after.{src}").alias(dst) for src, dst in ROW_FIELDS]
+    row_cols = [F.col(f"env.after.`{src}`").alias(dst) for src, dst in fields]
     missing = (
         F.col("env.after").isNull()
         | F.col("env.source").isNull()
         | F.col("env.source.table").isNull()
     )
-    for src, _ in ROW_FIELDS:
-        missing = missing | F.col(f"env.after.{src}").isNull()
+    for src, _ in fields:
+        missing = missing | F.col(f"env.after.`{src}`").isNull()
     reason = (
         F.when(malformed, F.lit("malformed_json"))
         .when(unknown, F.lit("unknown_field"))

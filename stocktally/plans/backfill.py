@@ -76,7 +76,7 @@ class CounterRun:
         columns it needs instead of decoding JSON again, and a lost executor
         re-reads the staged files, not the raw table.
         """
-        c = cdc.classify_messages(self.messages, strict=self.settings.strict)
+        c = cdc.classify_messages(self.messages, strict=self.settings.strict, fields=self.settings.fields)
         c = c.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
         return stage(c, "classified")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -29,14 +29,21 @@ class CounterSettings:
 
     The defaults are the production values: movements of the transaction
     detail table, deduplicated per transaction id for 10 hours of arrival
-    time, enriched from the branch view re-read every 10 hours, companies
-    1, 2 and 3 counted, keys joined with a pipe.
+    time, companies 1, 2 and 3 counted, keys joined with a pipe.  The branch
+    view's reads (one every 10 hours) come with the snapshot table; each
+    movement joins the read in force at its arrival.
     """
 
+    # Keys of ``after`` that fill branch, sku, transaction_id and value.
+    fields: tuple[tuple[str, str], ...] = (
+        ("branch_id_no", "branch"),
+        ("sku_no", "sku"),
+        ("transaction_id", "transaction_id"),
+        ("value", "value"),
+    )
     source_table: str = "TRANSACTION_DETAIL"
     dedup_keys: tuple[str, ...] = ("transaction_id",)
     horizon: timedelta = timedelta(hours=10)
-    refresh_period: timedelta = timedelta(hours=10)
     route0_companies: tuple[str, ...] = ("1", "2", "3")
     separator: str = "|"
     strict: bool = True
@@ -47,7 +54,6 @@ class CounterSettings:
     # call folds a bucket); None keeps state per key.  Raise it with the
     # number of keys alive within one horizon.
     dedup_state_buckets: int | None = 256
-    extra: dict = field(default_factory=dict)
 
     @property
     def horizon_us(self) -> int:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MESSAGE_SCHEMA = T.StructType(
@@ -81,9 +82,26 @@ def stream_messages(
     return reader.load(folder)
 
 
-def read_branch_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """All reads of the branch-to-company view, as stored."""
-    return _read(spark, path, BRANCH_SNAPSHOT_SCHEMA)
+def read_branch_snapshots(
+    spark: SparkSession,
+    path: str,
+    branch_col: str = "branch_id",
+    company_col: str = "cpy_id",
+    read_col: str = "snapshot_ts",
+) -> DataFrame:
+    """All reads of the branch-to-company view, as stored.
+
+    The view's column names are parameters; they are read as text and
+    renamed to ``snapshot_ts, branch_id, cpy_id`` for the operators.
+    """
+    if (branch_col, company_col, read_col) == ("branch_id", "cpy_id", "snapshot_ts"):
+        return _read(spark, path, BRANCH_SNAPSHOT_SCHEMA)
+    raw = spark.read.parquet(path)
+    return raw.select(
+        F.col(read_col).cast("timestamp").alias("snapshot_ts"),
+        F.col(branch_col).cast("string").alias("branch_id"),
+        F.col(company_col).cast("string").alias("cpy_id"),
+    )
 
 
 def read_counter_snapshot(spark: SparkSession, path: str) -> DataFrame:

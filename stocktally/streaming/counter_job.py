@@ -36,7 +36,7 @@ from stocktally.streaming.sink import CounterStore
 
 def counter_stream_plan(raw: DataFrame, settings: CounterSettings = DEFAULT) -> DataFrame:
     """Kept movements and parse rejects of a message stream, tagged by ``kind``."""
-    classified = cdc.classify_messages(raw, strict=settings.strict)
+    classified = cdc.classify_messages(raw, strict=settings.strict, fields=settings.fields)
     movements = classified.where(F.col("reason").isNull()).select(*cdc.MOVEMENT_COLUMNS, "payload")
     filtered = cdc.table_filter(movements, settings.source_table)
     kept = stream_dedup(

@@ -108,3 +108,20 @@ def test_before_fields_of_delete(spark):
     c = cdc.classify_messages(messages(spark, [(1, 0, payload)]), keep_before=True)
     r = c.select(*cdc.before_fields("before_text")).first()
     assert tuple(r) == ("7", "8", "9", "-2")
+
+
+def test_field_mapping_is_a_parameter(spark):
+    payload = json.dumps({"op": "c", "source": {"table": "T"},
+                          "after": {"store": 5, "item": "x|1", "doc": 7, "qty": -2}})
+    fields = (("store", "branch"), ("item", "sku"), ("doc", "transaction_id"), ("qty", "value"))
+    r = cdc.classify_messages(messages(spark, [(1, 0, payload)]), fields=fields).first()
+    assert r.reason is None and (r.branch, r.sku, r.transaction_id, r.value) == ("5", "x|1", "7", "-2")
+
+
+def test_dimension_columns_are_parameters(spark, tmp_path):
+    from stocktally.sources import read_branch_snapshots
+
+    df = spark.createDataFrame([("2026-11-02 00:00:00", 10, 1)], "read_at string, store long, company long")
+    df.write.parquet(str(tmp_path / "view"))
+    snaps = read_branch_snapshots(spark, str(tmp_path / "view"), "store", "company", "read_at")
+    assert [tuple(r) for r in snaps.select("branch_id", "cpy_id").collect()] == [("10", "1")]
