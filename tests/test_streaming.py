@@ -11,7 +11,7 @@ from stocktally.settings import scratch_path
 from stocktally.streaming.counter_job import CounterStreamJob
 from stocktally.streaming.jobs import dedup_stream_to_table
 from stocktally.streaming.sink import CounterStore
-from tests.conftest import change_event, messages, snapshots
+from tests.conftest import at, change_event, messages, snapshots
 from tests.test_counter_job import F2_DIM, F2_ROWS
 
 
@@ -122,3 +122,61 @@ def test_store_compaction_keeps_totals_and_skips_replays(spark):
     assert {r.counter_key: r.total for r in store.totals().collect()} == expected
     store.compact()
     assert {r.counter_key: r.total for r in store.totals().collect()} == expected
+
+
+def test_windowed_stream_aggregates_equal_table_forms(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from stocktally.plans import reports
+    from stocktally.streaming.aggregates import (
+        approx_distinct_transactions_hourly_stream,
+        hourly_net_movement_stream,
+    )
+
+    rows = [(i, at(i * 0.37), "10", "1" if i % 3 else "2", str(i % 7), f"t{i % 11}", (i % 9) - 4, "k") for i in range(1, 60)]
+    schema = T.StructType([
+        T.StructField("seq", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("branch", T.StringType()), T.StructField("company", T.StringType()),
+        T.StructField("sku", T.StringType()), T.StructField("transaction_id", T.StringType()),
+        T.StructField("value", T.LongType()), T.StructField("counter_key", T.StringType()),
+    ])
+    ledger = spark.createDataFrame(rows, schema)
+    feed = land(spark, ledger, [(lo, lo + 10) for lo in range(0, 60, 10)])
+    for build, table, name in (
+        (hourly_net_movement_stream, reports.hourly_net_movement, "hourly"),
+        (approx_distinct_transactions_hourly_stream, reports.approx_distinct_transactions_hourly, "distinct"),
+    ):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed + "/*")
+        out = scratch_path(spark, f"test-{name}")
+
+        def keep(batch, batch_id, out=out):
+            batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(out)
+
+        # Update mode: each batch re-emits the windows it changed; the latest
+        # emission of a window is its final row (the last hour never closes
+        # in append mode on a finite stream).
+        q = (build(stream).writeStream.foreachBatch(keep)
+             .option("checkpointLocation", scratch_path(spark, "test-agg-ck")).outputMode("update")
+             .trigger(availableNow=True).start())
+        q.awaitTermination(300)
+        emitted = spark.read.parquet(out)
+        cols = [c for c in emitted.columns if c != "_batch"]
+        key = cols[:1] + ["company"]
+        latest = Window.partitionBy(*key).orderBy(F.col("_batch").desc())
+        final = emitted.withColumn("_r", F.row_number().over(latest)).where("_r = 1").select(*cols)
+        assert sorted(tuple(r) for r in final.collect()) == sorted(tuple(r) for r in table(ledger).select(*cols).collect())
+
+
+def test_message_stream_delivers_each_row_once(spark):
+    from stocktally.sources import stream_messages
+
+    msgs = f2_messages(spark)
+    feed = land(spark, msgs, [(0, 5), (5, 9), (9, 100)])
+    out = scratch_path(spark, "test-src")
+    q = (stream_messages(spark, feed + "/*", 1).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", scratch_path(spark, "test-src-ck")).trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    got = spark.read.parquet(out)
+    assert got.count() == msgs.count() and got.exceptAll(msgs).count() == 0
