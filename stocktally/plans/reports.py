@@ -20,6 +20,7 @@ from stocktally.functions.envelope import (
     epoch_ms,
     split_counter_key,
 )
+from stocktally.functions.time import utc_date, utc_trunc
 from stocktally.operators import sequences
 from stocktally.operators.dimension import clean_snapshots_lenient
 from stocktally.settings import ENVELOPE_KEYS
@@ -58,7 +59,7 @@ def totals_by_sku(ledger: DataFrame) -> DataFrame:
 
 def daily_net_movement(ledger: DataFrame) -> DataFrame:
     return (
-        ledger.withColumn("day", F.to_date("arrival_ts"))
+        ledger.withColumn("day", utc_date("arrival_ts"))
         .groupBy("day", "counter_key")
         .agg(
             F.sum("value").cast("bigint").alias("net"),
@@ -102,7 +103,7 @@ def sku_velocity(ledger: DataFrame) -> DataFrame:
     v = F.col("value")
     out = ledger.groupBy("sku").agg(
         (-F.sum(F.when(v < 0, v))).cast("bigint").alias("issued"),
-        F.countDistinct(F.to_date("arrival_ts")).alias("active_days"),
+        F.countDistinct(utc_date("arrival_ts")).alias("active_days"),
         F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"),
     )
@@ -295,7 +296,7 @@ def approx_distinct_skus_per_branch(ledger: DataFrame, rsd: float = 0.01) -> Dat
 
 
 def approx_distinct_transactions_hourly(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return ledger.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"), "company").agg(
+    return ledger.groupBy(utc_trunc("hour", "arrival_ts").alias("hour"), "company").agg(
         F.approx_count_distinct("transaction_id", rsd).cast("double").alias("approx_transactions")
     )
 
@@ -306,7 +307,7 @@ def approx_counter_cardinality(ledger: DataFrame, lg_k: int = 14) -> DataFrame:
     One sketch per day; the to-date figure unions the day sketches in a
     running window over days (a handful of rows), never the raw keys.
     """
-    daily = ledger.groupBy(F.to_date("arrival_ts").alias("day")).agg(
+    daily = ledger.groupBy(utc_date("arrival_ts").alias("day")).agg(
         F.hll_sketch_agg("counter_key", lg_k).alias("_sk")
     )
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
@@ -477,14 +478,14 @@ def reject_reason_counts(rejects: DataFrame, messages: DataFrame) -> DataFrame:
     rows = rejects.select("seq", "reason").join(
         messages.select("seq", "arrival_ts", "payload"), "seq", "inner"
     )
-    return rows.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"), "reason").agg(
+    return rows.groupBy(utc_trunc("hour", "arrival_ts").alias("hour"), "reason").agg(
         F.count(F.lit(1)).alias("rejects"),
         F.countDistinct("payload").alias("distinct_payloads"),
     )
 
 
 def stream_throughput(messages: DataFrame, ledger: DataFrame, rejects: DataFrame) -> DataFrame:
-    minute = F.date_trunc("minute", "arrival_ts").alias("minute")
+    minute = utc_trunc("minute", "arrival_ts").alias("minute")
     got = messages.groupBy(minute).agg(F.count(F.lit(1)).alias("messages"))
     counted = ledger.groupBy(minute).agg(F.count(F.lit(1)).alias("counted"))
     arrivals = messages.select("seq", "arrival_ts")

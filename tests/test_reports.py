@@ -1,5 +1,7 @@
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from stocktally.plans import forecast, outliers
 from tests.conftest import at
 
@@ -48,3 +50,20 @@ def test_lookup_as_of_matches_brute_force(spark):
         if key is not None and (key in stored or moves):
             expected = stored.get(key, 0) + sum(moves)
         assert got[rid] == expected, (rid, key)
+
+
+def test_utc_buckets_ignore_session_time_zone(spark):
+    from datetime import datetime
+
+    from stocktally.functions.time import utc_date, utc_trunc
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([(1793576400000000,)], "us long").selectExpr("timestamp_micros(us) AS ts")
+        r = df.select(utc_date("ts").alias("d"), F.unix_micros(utc_trunc("hour", "ts")).alias("h")).first()
+        # 2026-11-01 23:40:00 UTC is already 2026-11-02 05:10 in Kolkata
+        assert r.d == date(2026, 11, 1)
+        assert datetime(1970, 1, 1) + timedelta(microseconds=r.h) == datetime(2026, 11, 1, 23)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
