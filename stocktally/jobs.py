@@ -283,7 +283,9 @@ def movement_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected message with raw payload and first reason, written as a table."""
-    return write_rejects(counter_run(spark, folder).rejects, scratch_path(spark, "rejects"))
+    run = counter_run(spark, folder)
+    run.stage_matched()
+    return write_rejects(run.rejects, scratch_path(spark, "rejects"))
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:

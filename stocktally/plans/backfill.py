@@ -48,6 +48,7 @@ class CounterRun:
         self.snapshots = snapshots
         self.settings = settings
         self.max_key_rows = max_key_rows
+        self._matched_staged = False
 
     @classmethod
     def after_dedup(
@@ -121,6 +122,7 @@ class CounterRun:
         """Stage the matched movements, so that the ledger and the rejects
         derived from them share one dedup pass."""
         self.__dict__["matched"] = stage(self.matched, "matched")
+        self._matched_staged = True
         for name in ("enriched", "unknown_branch", "routed", "route0", "keyed", "bad_values", "ledger", "counters", "rejects"):
             self.__dict__.pop(name, None)
 
@@ -177,7 +179,11 @@ class CounterRun:
             self.unknown_branch.select("seq", F.lit("unknown_branch").alias("reason"))
             .unionByName(self.bad_values.select("seq", F.lit("bad_value").alias("reason")))
         )
-        late = late.join(self.messages.select("seq", "payload"), "seq", "inner")
+        if self._matched_staged and late.count() <= self.settings.broadcast_max_rows:
+            # Size checked: pick the payloads out of the message scan with a
+            # broadcast hash join instead of shuffling every payload by seq.
+            late = F.broadcast(late)
+        late = self.messages.select("seq", "payload").join(late, "seq", "inner")
         return self.parse_rejects.unionByName(late.select(*cdc.REJECT_COLUMNS))
 
     @cached_property

@@ -54,6 +54,9 @@ class CounterSettings:
     # call folds a bucket); None keeps state per key.  Raise it with the
     # number of keys alive within one horizon.
     dedup_state_buckets: int | None = 256
+    # Late rejects (unknown branch, bad value) are broadcast to pick their
+    # payloads out of the message scan when at most this many rows.
+    broadcast_max_rows: int = 2_000_000
 
     @property
     def horizon_us(self) -> int:
