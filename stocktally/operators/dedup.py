@@ -110,14 +110,21 @@ def _walk_heavy(rows: DataFrame, keys: list[str], cols: list[str], h_us: int) ->
     kept_path = f"{base}/kept"
     rows.write.partitionBy(_B).parquet(rows_path)
     staged = spark.read.parquet(rows_path)
-    span = staged.agg(F.min(_B).alias("lo"), F.max(_B).alias("hi")).first()
-    if span is None or span["lo"] is None:
+    # Buckets holding heavy-key rows: at most one per horizon of the span.
+    buckets = [r[0] for r in staged.select(_B).distinct().orderBy(_B).collect()]
+    if not buckets:
         return rows.limit(0).select(*cols)
     schema_cols = [F.col(c) for c in cols if c not in (_T, "seq") and c not in keys]
-    frontier = None
-    for b in range(int(span["lo"]), int(span["hi"]) + 1):
+    previous = None
+    for b in buckets:
         bucket_rows = staged.where(F.col(_B) == F.lit(b))
-        if frontier is not None:
+        if previous == b - 1:
+            # Only a row kept in the bucket just before can still suppress rows here.
+            frontier = (
+                spark.read.parquet(kept_path)
+                .where(F.col(_B) == F.lit(previous))
+                .select(*keys, F.col(_T).alias("_prev_t"))
+            )
             bucket_rows = bucket_rows.join(frontier, keys, "left").where(
                 F.col("_prev_t").isNull() | (F.col(_T) >= F.col("_prev_t") + F.lit(h_us))
             )
@@ -128,11 +135,7 @@ def _walk_heavy(rows: DataFrame, keys: list[str], cols: list[str], h_us: int) ->
             .withColumn(_B, F.lit(b).cast("long"))
         )
         kept.write.mode("append").partitionBy(_B).parquet(kept_path)
-        frontier = (
-            spark.read.parquet(kept_path)
-            .where(F.col(_B) == F.lit(b))
-            .select(*keys, F.col(_T).alias("_prev_t"))
-        )
+        previous = b
     return spark.read.parquet(kept_path).select(*cols)
 
 

@@ -81,3 +81,12 @@ def test_reordering_input_does_not_change_result(spark):
     a = {r.seq for r in dedup.txn_dedup(frame(spark, rows)).collect()}
     b = {r.seq for r in dedup.txn_dedup(frame(spark, list(reversed(rows))).repartition(3)).collect()}
     assert a == b
+
+
+def test_heavy_walk_with_gaps_between_buckets(spark):
+    # one hot key with rows in non-adjacent 10-hour buckets plus a dense stretch
+    rows = [(i, h, "0", "1") for i, h in enumerate([0, 0.5, 9.9, 10.0, 10.2, 35, 36, 44.9, 45, 45, 100, 100.5, 109.99, 110])]
+    rows += [(100 + i, 3 * i % 50, "x", "2") for i in range(20)]
+    expected, owner = brute_force(rows)
+    df = frame(spark, rows)
+    assert {r.seq for r in dedup.txn_dedup(df, heavy_key_rows=3).collect()} == expected
