@@ -70,13 +70,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` setting.  Only when it is
-    unset (local runs and tests) a fresh folder under the system temporary
-    directory is created and registered.
+    unset on a local master (local runs and tests) a fresh folder under the
+    system temporary directory is created and registered; on a cluster an
+    unset setting is an error, since executors cannot share a local folder.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     import tempfile
 
     path = tempfile.mkdtemp(prefix="stocktally-ckpt-")
