@@ -67,8 +67,9 @@ class CounterStreamJob:
         settings: CounterSettings = DEFAULT,
         max_files_per_trigger: int | None = 1,
         name: str = "stock_counters",
-        redeliver: bool = False,
+        redeliver: bool = False,  # deliver every batch twice (replay check)
         on_batch: Callable[[int, str], None] | None = None,
+        trigger: dict | None = None,
     ):
         self.spark = spark
         self.source_folder = source_folder
@@ -80,6 +81,9 @@ class CounterStreamJob:
         self.name = name
         self.redeliver = redeliver
         self.on_batch = on_batch
+        # availableNow drains what is there and stops (backfills, tests); a
+        # live job passes e.g. {"processingTime": "1 minute"}.
+        self.trigger = trigger or {"availableNow": True}
         self.query = None
 
     def _run_id(self) -> str:
@@ -128,13 +132,13 @@ class CounterStreamJob:
             plan.writeStream.queryName(self.name)
             .foreachBatch(self._each_batch)
             .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**self.trigger)
             .start()
         )
         return self.query
 
     def run(self, timeout: timedelta = timedelta(minutes=30)) -> None:
-        """Process everything available, then stop."""
+        """Process everything available, then stop (with the default trigger)."""
         q = self.start()
         finished = q.awaitTermination(int(timeout.total_seconds()))
         if not finished:
