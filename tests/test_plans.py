@@ -23,3 +23,14 @@ def test_message_scan_reads_only_needed_columns(spark, data_dir):
     scan = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line][0]
     assert "ordering_key" not in scan and "msg_id" not in scan and "publish_ts" not in scan
     assert plan_text(df).count("from_json") == 1
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path, capsys):
+    from stocktally.__main__ import job_names, main
+
+    assert "stock_counter_backfill" in job_names() and "counter_run" not in job_names()
+    assert main(["--list"]) == 0
+    assert "txn_dedup:" in capsys.readouterr().out
+    out = str(tmp_path / "top")
+    assert main(["top_movers", os.path.join(data_dir, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == 100
