@@ -155,7 +155,9 @@ def txn_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def txn_dedup_by_line(spark: SparkSession, folder: str) -> DataFrame:
     """The dedup keyed by transaction id and SKU, so every line counts once per horizon."""
     run = counter_run(spark, folder)
-    return dedup.txn_dedup(run.filtered, ("transaction_id", "sku"), DEFAULT.horizon, DEFAULT.heavy_key_rows)
+    return dedup.txn_dedup(
+        run.filtered, ("transaction_id", "sku"), DEFAULT.horizon, DEFAULT.heavy_key_rows, run.classified.count()
+    )
 
 
 def dedup_suppressed(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.settings import scratch_path
+from stocktally.settings import scratch_path, stage
 
 _T = "_t_us"
 _B = "_bucket"
@@ -183,19 +183,26 @@ def txn_dedup(
     h_us = _horizon_us(horizon)
     out_cols = movements.columns
     rows = _with_time(movements, h_us)
+    summary = _summary(rows, keys, h_us)
+    probe = max_key_rows is None or max_key_rows > heavy_key_rows
+    if probe:
+        # The summary (one row per key) is staged once: it answers the
+        # probe for heavy keys and feeds the join below without a second
+        # aggregation pass.
+        summary = stage(summary, "dedup-summary")
+        probe = not summary.where(F.col("_n") > F.lit(heavy_key_rows)).isEmpty()
     # One join of the rows with their key's summary serves all three tiers;
     # a hot key's rows are split over tasks by adaptive skew-join handling
     # (the summary side holds one row per key).
-    tagged = rows.join(_summary(rows, keys, h_us), keys, "inner")
+    tagged = rows.join(summary, keys, "inner")
     single = tagged.where(F.col("_single") & (F.col("seq") == F.col("_first_seq"))).select(*out_cols)
     multi = tagged.where(~F.col("_single"))
     light = _jvm_fold(multi.where(F.col("_n") <= F.lit(heavy_key_rows)), keys, out_cols, h_us)
     result = single.unionByName(light)
-    if max_key_rows is None or max_key_rows > heavy_key_rows:
+    if probe:
         heavy_rows = multi.where(F.col("_n") > F.lit(heavy_key_rows)).select(*out_cols, _T, _B)
-        if not heavy_rows.isEmpty():
-            walked = _walk_heavy(heavy_rows, keys, out_cols + [_T], h_us)
-            result = result.unionByName(walked.select(*out_cols))
+        walked = _walk_heavy(heavy_rows, keys, out_cols + [_T], h_us)
+        result = result.unionByName(walked.select(*out_cols))
     return result
 
 
