@@ -153,6 +153,22 @@ def split_counters(ledger: DataFrame) -> DataFrame:
     )
 
 
+def counter_reconciliation(live: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Keys whose live store total differs from a backfill of the same
+    messages: ``counter_key, live_total, backfill_total, difference``
+    (a missing side counts as null).  Empty when the live job counted every
+    message exactly once."""
+    a = live.select("counter_key", F.col("total").alias("live_total"))
+    b = backfill.select("counter_key", F.col("total").alias("backfill_total"))
+    both = a.join(b, "counter_key", "full")
+    return both.where(~F.col("live_total").eqNullSafe(F.col("backfill_total"))).select(
+        "counter_key",
+        "live_total",
+        "backfill_total",
+        (F.coalesce(F.col("live_total"), F.lit(0)) - F.coalesce(F.col("backfill_total"), F.lit(0))).alias("difference"),
+    )
+
+
 def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 

@@ -67,3 +67,12 @@ def test_utc_buckets_ignore_session_time_zone(spark):
         assert datetime(1970, 1, 1) + timedelta(microseconds=r.h) == datetime(2026, 11, 1, 23)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_counter_reconciliation_lists_only_differences(spark):
+    from stocktally.plans.reports import counter_reconciliation
+
+    live = spark.createDataFrame([("a", 1), ("b", 2), ("c", 0)], "counter_key string, total bigint")
+    back = spark.createDataFrame([("a", 1), ("b", 3), ("d", 4)], "counter_key string, total bigint")
+    got = {r.counter_key: (r.live_total, r.backfill_total, r.difference) for r in counter_reconciliation(live, back).collect()}
+    assert got == {"b": (2, 3, -1), "c": (0, None, 0), "d": (None, 4, -4)}
