@@ -12,54 +12,73 @@ A store is a folder of three Parquet tables:
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from stocktally.llm.pieces import cut_at_spaces
+from stocktally.llm.pieces import PATTERN, PieceValues
 from stocktally.llm.staging import staged
 
 MAX_BITS = 16
 BLOCK_IDS = 512
 SEGMENT_IDS = 1 << 20
-# Pieces whose ids a worker remembers.
-KNOWN_PIECES = 1_000_000
+# Pieces of text and words whose ids a worker remembers.
+KNOWN_PIECES = 500_000
+KNOWN_WORDS = 1_000_000
 
 
-class PieceEncoder:
-    """Encodes texts with the tokenizers library, repeated pieces from memory."""
+def _byte_letters() -> dict[int, str]:
+    """The printable letter that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the other bytes in order
+    for the letters from 256 on.
+    """
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in shown]
+    return {byte: chr(byte if byte in shown else 256 + hidden.index(byte)) for byte in range(256)}
+
+
+class TextEncoder:
+    """Encodes texts with the tokenizers library's model, repeated words from memory."""
+
+    letters = _byte_letters()
+    split = regex.compile(PATTERN).findall
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        self.model = Tokenizer.from_str(definition).model
+        self.words: dict[str, bytes] = {}
+        self.pieces = PieceValues(self._piece)
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+    def _word(self, word: str) -> bytes:
+        spelled = word.encode().decode("latin-1").translate(self.letters)
+        self.words[word] = found = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        return found
 
-    def _learn(self, pieces: list[str]) -> None:
-        for i in range(0, len(pieces), 10_000):
-            part = pieces[i : i + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            for piece, found in zip(part, encoded):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
+    def _piece(self, piece: str) -> bytes:
+        # A word of letters is one token of the split pattern.
+        words = (piece,) if piece[1:].isalpha() and piece[0] == " " else self.split(piece)
+        return b"".join([self.words.get(word) or self._word(word) for word in words])
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        cut = [cut_at_spaces(text) for text in texts]
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        self._learn(list({piece for pieces in cut for piece in pieces} - self.known.keys()))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+    def encode(self, text: str) -> bytes:
+        """Ids as 32-bit integers, the same as for the whole text at once."""
+        encoded = self.pieces.of(text)
+        for known, most in ((self.pieces, KNOWN_PIECES), (self.words, KNOWN_WORDS)):
+            if len(known) > most:
+                known.clear()
+        return encoded
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> PieceEncoder:
-    return PieceEncoder(definition)
+def _encoder(definition: str) -> TextEncoder:
+    return TextEncoder(definition)
 
 
 def encode_documents(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
@@ -69,9 +88,8 @@ def encode_documents(docs: DataFrame, definition: str, end_id: int) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            ids = [found + end for found in encoder.encode(texts)]
-            yield pa.record_batch([batch.column(0), pa.array(map(_narrow, ids), pa.binary())], names=["doc_id", "ids"])
+            ids = [_narrow(encoder.encode(text.as_py() or "") + end) for text in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.mapInArrow(run, "doc_id long, ids binary")
 
@@ -92,8 +110,9 @@ def count_ids(encoded: DataFrame) -> dict[int, int]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for stored in batch.column(0).to_pylist():
-                found = np.bincount(_widen(stored), minlength=len(counts))
+            for i in range(0, len(batch), 500):
+                stored = batch.column(0).slice(i, 500).to_pylist()
+                found = np.bincount(np.concatenate([_widen(ids) for ids in stored]), minlength=len(counts))
                 found[: len(counts)] += counts
                 counts = found
         used = np.flatnonzero(counts)
