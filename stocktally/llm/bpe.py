@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,13 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.llm.pieces import cut_at_spaces
+from stocktally.llm.pieces import PATTERN, PieceValues
 from stocktally.llm.staging import staged
 
-# The split pattern that belongs to the rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters of text in one block; it bounds a task's memory.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 40_000_000
 # Words of a block travel in this many bundles; a bundle's number fits a byte.
 BUNDLES = 256
 
@@ -47,39 +46,57 @@ class _Numbered(dict):
         return number
 
 
-class _Positions(dict):
-    """Word numbers of each piece as little-endian 32-bit integers."""
+def _positions(words: _Numbered) -> PieceValues:
+    """Word numbers of text pieces as 32-bit integers."""
+    split = regex.compile(PATTERN).findall
+    return PieceValues(lambda piece: array("I", map(words.__getitem__, split(piece))).tobytes())
 
-    def __init__(self, words: _Numbered):
-        self.words, self.split = words, regex.compile(PATTERN).findall
 
-    def __missing__(self, piece: str) -> bytes:
-        numbers = [self.words[word] for word in self.split(piece)]
-        self[piece] = packed = np.array(numbers, "<u4").tobytes()
-        return packed
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit integers with their bytes of equal rank side by side, which compresses better."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _pack(numbers: bytes) -> bytes:
-    """Compress 32-bit integers with their bytes of equal rank side by side."""
-    planes = np.frombuffer(numbers, np.uint8).reshape(-1, 4).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(_planes(numbers))
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4")[:, 0]
+    return _numbers(zstandard.ZstdDecompressor().decompress(packed))
+
+
+def _pack_words(words: list[bytes]) -> bytes:
+    """One compressed value for a list of words, none of which is empty."""
+    lengths = np.array(list(map(len, words)), "<u4")
+    size = np.array([len(words)], "<u4").tobytes()
+    return zstandard.ZstdCompressor(level=3).compress(size + _planes(lengths) + b"".join(words))
+
+
+def _cut_up(joined: bytes, lengths: np.ndarray) -> list[bytes]:
+    ends = np.cumsum(lengths).tolist()
+    return [joined[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def _unpack_words(packed: bytes) -> list[bytes]:
+    data = zstandard.ZstdDecompressor().decompress(packed)
+    start = 4 + 4 * int(np.frombuffer(data, "<u4", 1)[0])
+    return _cut_up(data[start:], _numbers(data[4:start]))
 
 
-def _join_lists(parts: list[bytes]) -> bytes:
-    """One value for a list of byte strings: their lengths, then the strings."""
-    lengths = np.array([len(parts), *map(len, parts)], "<u4")
-    return lengths.tobytes() + b"".join(parts)
+def _pack_ids(ids: list[bytes]) -> bytes:
+    """One compressed value for the 32-bit ids of several words."""
+    lengths = np.array([len(ids), *map(len, ids)], "<u4")
+    return _pack(np.concatenate([lengths, np.frombuffer(b"".join(ids), "<u4")]))
 
 
-def _split_lists(joined: bytes) -> list[bytes]:
-    count = int(np.frombuffer(joined, "<u4", 1)[0])
-    ends = (4 + 4 * count + np.cumsum(np.frombuffer(joined, "<u4", count, 4))).tolist()
-    return [joined[a:b] for a, b in zip([4 + 4 * count, *ends], ends)]
+def _unpack_ids(packed: bytes) -> list[bytes]:
+    numbers = _unpack(packed)
+    start = 1 + int(numbers[0])
+    return _cut_up(numbers[start:].tobytes(), numbers[1:start])
 
 
 BLOCK_SCHEMA = (
@@ -92,10 +109,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 32
     ids, counts, positions, chars = [], [], [], 0
     words = _Numbered()
-    pieces = _Positions(words)
+    pieces = _positions(words)
 
     def finished() -> pa.RecordBatch:
-        encoded = [word.encode() for word in words]
+        # Frequent words get small numbers, which compress better.
+        numbers = np.frombuffer(b"".join(positions), "<u4")
+        order = np.argsort(-np.bincount(numbers, minlength=len(words)), kind="stable")
+        rank = np.empty(len(words), np.uint32)
+        rank[order] = np.arange(len(words), dtype=np.uint32)
+        spelled = list(words)
+        encoded = [spelled[i].encode() for i in order.tolist()]
         dealt = bytes(zlib.crc32(word) % BUNDLES for word in encoded)
         bundles: list[list[bytes]] = [[] for _ in range(BUNDLES)]
         for word, bundle in zip(encoded, dealt):
@@ -105,16 +128,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([block], pa.int64()),
                 pa.array([ids], pa.list_(pa.int64())),
                 pa.array([counts], pa.list_(pa.int64())),
-                pa.array([_pack(b"".join(positions))], pa.binary()),
+                pa.array([_pack(rank[numbers])], pa.binary()),
                 pa.array([dealt], pa.binary()),
-                pa.array([[_join_lists(b) for b in bundles]], pa.list_(pa.binary())),
+                pa.array([[_pack_words(b) for b in bundles]], pa.list_(pa.binary())),
             ],
             names=["block", "doc_ids", "counts", "positions", "dealt", "words"],
         )
 
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            numbers = b"".join(map(pieces.__getitem__, cut_at_spaces(text or "")))
+            numbers = pieces.of(text or "")
             ids.append(doc_id)
             counts.append(len(numbers) // 4)
             positions.append(numbers)
@@ -124,7 +147,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 block += 1
                 ids, counts, positions, chars = [], [], [], 0
                 words = _Numbered()
-                pieces = _Positions(words)
+                pieces = _positions(words)
     if ids:
         yield finished()
 
@@ -142,11 +165,11 @@ def _word_encoder(ranks: dict[bytes, int]):
             for number, words in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 if number != bundle:
                     bundle, known = number, {}
-                words = _split_lists(words)
+                words = _unpack_words(words)
                 for word in words:
                     if word not in known:
                         known[word] = np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
-                out.append(_join_lists([known[word] for word in words]))
+                out.append(_pack_ids([known[word] for word in words]))
             yield pa.record_batch(
                 [batch.column(0), batch.column(1), pa.array(out, pa.binary())],
                 names=["block", "bundle", "ids"],
@@ -161,7 +184,7 @@ def _assembler(token_bytes: list[bytes]):
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         order = np.argsort(right.column("bundle").to_numpy())
         bundles = right.column("ids").to_pylist()
-        bundles = [iter(_split_lists(bundles[i])) for i in order]
+        bundles = [iter(_unpack_ids(bundles[i])) for i in order]
         row = left.to_pylist()[0]
         # Words were dealt to bundles in the order of their numbers.
         ids = [next(bundles[b]) for b in np.frombuffer(row["dealt"], np.uint8).tolist()]
