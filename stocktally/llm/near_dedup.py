@@ -164,8 +164,9 @@ def _numbers(upto: str) -> F.Column:
 def _confirmed_links(docs: DataFrame, families: DataFrame, settings: NearSettings) -> DataFrame:
     """Links between similar texts of one family, enough to connect every group."""
     sizes = families.groupBy("family").agg(F.count("*").alias("size"))
+    # Families grow with the corpus, so they are shuffled like the texts, never broadcast.
     members = staged(
-        docs.join(families.join(sizes, "family"), "doc_id")
+        docs.join(families.join(sizes, "family").hint("merge"), "doc_id")
         .withColumn("parts", F.ceil(F.col("size") / settings.block))
         .withColumn("home", F.expr("pmod(xxhash64(doc_id), parts)")),
         "family-texts",
