@@ -26,7 +26,7 @@ BROADCAST_ROWS = 2_000_000
 
 def shingles(text: str) -> Column:
     """Hashes of each five consecutive lower-cased words, in order; fewer words make one."""
-    words = f"array_remove(split(lower({text}), '[ \\\\t-\\\\r]+'), '')"
+    words = f"array_remove(split(lower(coalesce({text}, '')), '[ \\\\t-\\\\r]+'), '')"
     return F.expr(
         f"transform(array({words}), w -> if(size(w) = 0, array(), transform("
         f"sequence(1, greatest(size(w) - {WORDS - 1}, 1)), i -> xxhash64(slice(w, i, {WORDS})))))[0]"
