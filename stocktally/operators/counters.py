@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.functions.envelope import bigint_text
+from stocktally.functions.totals import as_bigint, exact_sum, wide
 
 
 def key_column(separator: str = "|") -> F.Column:
@@ -42,11 +43,12 @@ def bad_value_rows(route0: DataFrame, separator: str = "|") -> DataFrame:
 def stock_counter(deltas: DataFrame, value: str = "delta") -> DataFrame:
     """Signed sum per key; keys that cancel stay at 0.
 
-    ``sum`` under ANSI mode raises on bigint overflow instead of wrapping.
+    A total outside the 64-bit range fails the job in any mode and any row
+    order; partial sums may pass the range.
     The aggregate is partial (map-side) first, so a hot key costs one
     record per task before the shuffle.
     """
-    return deltas.groupBy("counter_key").agg(F.sum(F.col(value)).cast("bigint").alias("total"))
+    return deltas.groupBy("counter_key").agg(exact_sum(F.col(value)).alias("total"))
 
 
 def merge_store(store: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -59,9 +61,9 @@ def merge_store(store: DataFrame, deltas: DataFrame) -> DataFrame:
     joined = store.join(deltas, "counter_key", "full")
     return joined.select(
         "counter_key",
-        (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0)))
-        .cast("bigint")
-        .alias("total"),
+        as_bigint(
+            wide(F.coalesce(F.col("total"), F.lit(0))) + wide(F.coalesce(F.col("delta"), F.lit(0)))
+        ).alias("total"),
         F.coalesce(F.col("last_arrival"), F.col("updated_ts")).alias("updated_ts"),
     )
 

@@ -13,6 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktally.functions.totals import exact_sum
 from stocktally.functions.envelope import (
     RAW_ENVELOPE_SCHEMA,
     JSON_OPTIONS,
@@ -186,7 +187,7 @@ def top_movers(counters: DataFrame, k: int = 100) -> DataFrame:
 def key_deltas(ledger: DataFrame) -> DataFrame:
     """Per-key delta and last counted arrival, the input of a store merge."""
     return ledger.groupBy("counter_key").agg(
-        F.sum("value").cast("bigint").alias("delta"), F.max("arrival_ts").alias("last_arrival")
+        exact_sum(F.col("value")).alias("delta"), F.max("arrival_ts").alias("last_arrival")
     )
 
 

@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from stocktally.functions.totals import exact_sum
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("run", T.StringType()),
@@ -191,7 +193,7 @@ class CounterStore:
         for p in parts[1:]:
             rows = rows.unionByName(p)
         return rows.groupBy("counter_key").agg(
-            F.sum("delta").cast("bigint").alias("total"), F.max("last_arrival").alias("updated_ts")
+            exact_sum(F.col("delta")).alias("total"), F.max("last_arrival").alias("updated_ts")
         )
 
     def committed_table(self, kind: str) -> DataFrame | None:
