@@ -26,7 +26,7 @@ from stocktally.plans.store import (
     write_ledger,
     write_rejects,
 )
-from stocktally.settings import DEFAULT, CounterSettings, scratch_path
+from stocktally.settings import DEFAULT, CounterSettings, scratch_path, stage
 from stocktally.sources import (
     read_branch_snapshots,
     read_counter_snapshot,
@@ -402,12 +402,12 @@ def heavy_hitter_skus(spark: SparkSession, folder: str) -> DataFrame:
 
 def movement_outlier_model(spark: SparkSession, folder: str) -> DataFrame:
     """Movements far outside their branch and SKU's usual sizes."""
-    return movement_outliers(counter_run(spark, folder).ledger)
+    return movement_outliers(stage(counter_run(spark, folder).ledger, "ledger"))
 
 
 def daily_movement_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast of each counter's daily net movement for the last two days."""
-    daily = reports.daily_net_movement(counter_run(spark, folder).ledger)
+    daily = stage(reports.daily_net_movement(counter_run(spark, folder).ledger), "daily-net")
     start = SPAN_START.date()
     return forecast_daily(daily, start, train_days=12, horizon_days=2)
 
