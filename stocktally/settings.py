@@ -20,6 +20,7 @@ REJECT_REASONS = (
     "missing_field",
     "unknown_branch",
     "bad_value",
+    "too_late",
 )
 
 
@@ -51,9 +52,12 @@ class CounterSettings:
     # bucket walk instead of one in-memory fold per key.
     heavy_key_rows: int = 200_000
     # The streaming dedup keeps state per hash bucket of keys (one Python
-    # call folds a bucket); None keeps state per key.  Raise it with the
-    # number of keys alive within one horizon.
-    dedup_state_buckets: int | None = 256
+    # call folds a bucket).  Raise it with the number of keys alive within
+    # one horizon.
+    dedup_state_buckets: int = 256
+    # Messages of the stream further behind the newest one than this are set
+    # aside as too_late; nearer ones are judged as if they had come in order.
+    allowed_lateness: timedelta = timedelta(hours=6)
     # Late rejects (unknown branch, bad value) are broadcast to pick their
     # payloads out of the message scan when at most this many rows.
     broadcast_max_rows: int = 2_000_000

@@ -1,7 +1,7 @@
 """Windowed aggregates over a stream of counted movements (the ledger).
 
-Arrival order is the clock: the ledger stream arrives in arrival order, so a
-small watermark delay suffices and no row is dropped as late.  In append
+Rows may come up to ``delay`` behind newer ones, as long as the counter job
+accepts late messages; what it sets aside never reaches the ledger.  In append
 mode a window is emitted once the watermark passes its end; in update mode
 each batch re-emits the windows it changed, and a window's latest row equals
 the table forms in :mod:`stocktally.plans.reports` (also for the last,
@@ -21,7 +21,7 @@ def _delay(d: timedelta) -> str:
     return f"{int(d.total_seconds())} seconds"
 
 
-def hourly_net_movement_stream(ledger: DataFrame, delay: timedelta = timedelta(minutes=1)) -> DataFrame:
+def hourly_net_movement_stream(ledger: DataFrame, delay: timedelta = timedelta(hours=6)) -> DataFrame:
     """Net movement per company in tumbling one-hour windows of arrival."""
     w = F.window("arrival_ts", "1 hour")
     return (
@@ -33,7 +33,7 @@ def hourly_net_movement_stream(ledger: DataFrame, delay: timedelta = timedelta(m
 
 
 def approx_distinct_transactions_hourly_stream(
-    ledger: DataFrame, rsd: float = 0.01, delay: timedelta = timedelta(minutes=1)
+    ledger: DataFrame, rsd: float = 0.01, delay: timedelta = timedelta(hours=6)
 ) -> DataFrame:
     """Sketch estimate of distinct transactions per hour and company."""
     w = F.window("arrival_ts", "1 hour")

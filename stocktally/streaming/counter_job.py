@@ -40,9 +40,14 @@ def counter_stream_plan(raw: DataFrame, settings: CounterSettings = DEFAULT) ->
     movements = classified.where(F.col("reason").isNull()).select(*cdc.MOVEMENT_COLUMNS, "payload")
     filtered = cdc.table_filter(movements, settings.source_table)
     kept = stream_dedup(
-        filtered, settings.dedup_keys, settings.horizon, state_buckets=settings.dedup_state_buckets
+        filtered, settings.dedup_keys, settings.horizon, settings.allowed_lateness, settings.dedup_state_buckets
+    )
+    kept = kept.select(
+        F.when(F.col("too_late"), "reject").otherwise("kept").alias("kind"),
+        *cdc.MOVEMENT_COLUMNS,
+        "payload",
+        F.when(F.col("too_late"), "too_late").alias("reason"),
     )
-    kept = kept.select(F.lit("kept").alias("kind"), *cdc.MOVEMENT_COLUMNS, "payload", F.lit(None).cast("string").alias("reason"))
     rejects = classified.where(F.col("reason").isNotNull()).select(
         F.lit("reject").alias("kind"),
         "seq",

@@ -1,14 +1,13 @@
 """Transaction dedup on a message stream.
 
-``stream_dedup`` is exact: it holds the arrival time of each key's last kept
-row in Spark's state store (``applyInPandasWithState``) and applies the
-fixed-horizon rule to each micro-batch's rows in ``(arrival_ts, seq)`` order,
-so batch boundaries change nothing.  A key's state is dropped once the
-watermark passes ``last kept + horizon`` (event-time timeout): no later row
-can then fall within its horizon.
+``stream_dedup`` is exact for messages in arrival order, whatever the batch
+boundaries: Spark's state store holds when each key was last kept, and each
+micro-batch's rows meet it in ``(arrival_ts, seq)`` order.  Messages that come
+behind newer ones are judged against the same times, and none is dropped: those
+behind by more than the allowed lateness are marked ``too_late``.
 
 ``stream_dedup_watermark`` is Spark's built-in
-``dropDuplicatesWithinWatermark``: cheaper (no Python), and it guarantees only
+``dropDuplicatesWithinWatermark``: its state is cheaper, and it guarantees only
 that kept rows of a key are at least the horizon apart.
 """
 
@@ -16,140 +15,90 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocktally.operators.dedup import keep_positions
-
-STATE_SCHEMA = T.StructType([T.StructField("last_kept_us", T.LongType())])
-
-BUCKET_STATE_SCHEMA = T.StructType(
+# Per hash bucket of keys: when each key was kept, and the newest arrival seen.
+STATE_SCHEMA = T.StructType(
     [
         T.StructField("keys", T.ArrayType(T.StringType())),
-        T.StructField("last_kept_us", T.ArrayType(T.LongType())),
+        T.StructField("kept_us", T.ArrayType(T.LongType())),
+        T.StructField("newest_us", T.LongType()),
     ]
 )
 
 _KEY = "_dedup_key"
+_BUCKET = "_dedup_bucket"
 
 
 def _seconds(d: timedelta) -> str:
     return f"{int(d.total_seconds())} seconds"
 
 
-def _state_fold(h_us: int, columns: list[str]):
-    def fold(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["_t_us", "seq"], kind="mergesort")
-        t = pdf["_t_us"].to_numpy(dtype=np.int64)
-        start = 0
-        if state.exists:
-            start = int(np.searchsorted(t, int(state.get[0]) + h_us, side="left"))
-        pos = keep_positions(t[start:], h_us) + start if start < len(t) else np.array([], dtype=np.int64)
-        if len(pos):
-            state.update((int(t[pos[-1]]),))
-        if state.exists:
-            expiry_ms = (int(state.get[0]) + h_us) // 1000
-            state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-        yield pdf.iloc[pos][columns]
-
-    return fold
+def _fold(h_us: int, late_us: int, columns: list[str]):
+    """Decide all rows of one bucket in a batch.
 
-
-def _bucket_fold(h_us: int, columns: list[str]):
-    """Fold all keys of one hash bucket at once.
-
-    State of the bucket: parallel arrays of keys and the arrival time of each
-    key's last kept row, pruned once the watermark passes kept + horizon.
-    Keys with one row in the batch are decided by one vectorised
-    comparison; only keys with several rows are folded one by one.
+    Times are forgotten once even the latest allowed message lies a horizon
+    behind them, so state does not grow with the stream.
     """
 
     def fold(bucket, batches, state):
-        frames = [b for b in batches if len(b)]
+        kept_at: dict[str | None, list[int]] = {}
+        newest = None
         if state.exists:
-            keys, last = state.get
-            known = pd.Series(np.asarray(last, dtype=np.int64), index=pd.Index(keys, dtype=object))
-        else:
-            known = pd.Series([], dtype=np.int64, index=pd.Index([], dtype=object))
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        known = known[known.to_numpy() + h_us > watermark_us]
-        out = None
-        if frames:
-            pdf = pd.concat(frames, ignore_index=True).sort_values([_KEY, "_t_us", "seq"], kind="mergesort")
-            k = pdf[_KEY].to_numpy(dtype=object)
-            t = pdf["_t_us"].to_numpy(dtype=np.int64)
-            prev = known.reindex(k).to_numpy(dtype=np.float64)
-            first = np.ones(len(k), dtype=bool)
-            first[1:] = k[1:] != k[:-1]
-            last_row = np.ones(len(k), dtype=bool)
-            last_row[:-1] = k[1:] != k[:-1]
-            single = first & last_row
-            keep = np.zeros(len(k), dtype=bool)
-            keep[single] = np.isnan(prev[single]) | (t[single] >= prev[single] + h_us)
-            starts = np.flatnonzero(first & ~single)
-            ends = np.flatnonzero(last_row & ~single) + 1
-            for a, b in zip(starts, ends):
-                seg = t[a:b]
-                s0 = 0
-                if not np.isnan(prev[a]):
-                    s0 = int(np.searchsorted(seg, int(prev[a]) + h_us, side="left"))
-                if s0 < len(seg):
-                    keep[a + s0 + keep_positions(seg[s0:], h_us)] = True
-            kept = pdf[keep]
-            if len(kept):
-                newest = kept.groupby(_KEY, sort=False)["_t_us"].max()
-                known = pd.concat([known[~known.index.isin(newest.index)], newest.astype(np.int64)])
-            out = kept[columns]
-        if len(known):
-            state.update((list(known.index), [int(x) for x in known.to_numpy()]))
-            expiry_ms = (int(known.min()) + h_us) // 1000
-            state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-        elif state.exists:
-            state.remove()
-        if out is not None and len(out):
-            yield out
+            keys, times, newest = state.get
+            for key, time in zip(keys, times):
+                kept_at.setdefault(key, []).append(int(time))
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["_t_us", "seq"], kind="mergesort")
+        oldest = None if newest is None else newest - late_us
+        chosen, late = [], []
+        for i, (key, time) in enumerate(zip(rows[_KEY].tolist(), rows["_t_us"].tolist())):
+            too_late = oldest is not None and time < oldest
+            times = [] if too_late else kept_at.setdefault(key, [])
+            if all(abs(time - earlier) >= h_us for earlier in times):
+                times.append(time)
+                chosen.append(i)
+                late.append(too_late)
+        newest = max(int(rows["_t_us"].iloc[-1]), newest or 0)
+        held = [(k, t) for k, times in kept_at.items() for t in times if t + h_us > newest - late_us]
+        state.update(([k for k, _ in held], [t for _, t in held], newest))
+        yield rows.iloc[chosen][columns].assign(too_late=late)
 
     return fold
 
 
+def _with_buckets(movements: DataFrame, keys: tuple[str, ...] | list[str], buckets: int) -> DataFrame:
+    key = F.to_json(F.array(*[F.col(c) for c in keys])) if len(keys) > 1 else F.col(keys[0])
+    return movements.withColumn("_t_us", F.unix_micros("arrival_ts")).withColumn(_KEY, key).withColumn(
+        _BUCKET, F.pmod(F.xxhash64(F.col(_KEY)), F.lit(buckets))
+    )
+
+
 def stream_dedup(
     movements: DataFrame,
     keys: tuple[str, ...] | list[str] = ("transaction_id",),
     horizon: timedelta = timedelta(hours=10),
-    watermark_delay: timedelta = timedelta(minutes=1),
-    state_buckets: int | None = 256,
+    allowed_lateness: timedelta = timedelta(hours=6),
+    state_buckets: int = 256,
 ) -> DataFrame:
-    """Exact fixed-horizon dedup of a stream of movements (arrival order).
+    """Fixed-horizon dedup of a stream of movements, with a ``too_late`` column.
 
-    ``state_buckets``: keys are hashed into this many state groups and each
-    Python call folds a whole bucket, which amortises the per-call cost over
-    many keys; each touched bucket's live state is rewritten per batch, so
-    raise it with the live key count.  ``None`` keeps one state row per key
-    (one Python call per key and per expiry).
+    Every row is kept, a duplicate (left out), or ``too_late``: further behind
+    the newest arrival of its bucket than allowed, so that the times it would
+    have to be compared with are gone.  Keys are hashed into ``state_buckets``
+    groups, and each touched group's state is rewritten per batch; raise the
+    number with the keys alive within the horizon and the lateness.
     """
-    h_us = int(horizon.total_seconds() * 1_000_000)
-    columns = list(movements.columns)
-    out_schema = movements.schema
-    rows = movements.withColumn("_t_us", F.unix_micros("arrival_ts")).withWatermark(
-        "arrival_ts", _seconds(watermark_delay)
-    )
-    if state_buckets is None:
-        return rows.groupBy(*keys).applyInPandasWithState(
-            _state_fold(h_us, columns), out_schema, STATE_SCHEMA, "append", "EventTimeTimeout"
+    h_us, late_us = (int(d.total_seconds() * 1_000_000) for d in (horizon, allowed_lateness))
+    schema = T.StructType([*movements.schema.fields, T.StructField("too_late", T.BooleanType())])
+    return (
+        _with_buckets(movements, keys, state_buckets)
+        .groupBy(_BUCKET)
+        .applyInPandasWithState(
+            _fold(h_us, late_us, list(movements.columns)), schema, STATE_SCHEMA, "append", "NoTimeout"
         )
-    key = F.to_json(F.array(*[F.col(c) for c in keys])) if len(keys) > 1 else F.col(keys[0])
-    rows = rows.withColumn(_KEY, key).withColumn(
-        "_bucket", F.pmod(F.xxhash64(F.col(_KEY)), F.lit(state_buckets))
-    )
-    return rows.groupBy("_bucket").applyInPandasWithState(
-        _bucket_fold(h_us, columns), out_schema, BUCKET_STATE_SCHEMA, "append", "EventTimeTimeout"
     )
 
 
@@ -157,6 +106,17 @@ def stream_dedup_watermark(
     movements: DataFrame,
     keys: tuple[str, ...] | list[str] = ("transaction_id",),
     horizon: timedelta = timedelta(hours=10),
+    buckets: int = 256,
 ) -> DataFrame:
-    """At-least-horizon dedup with Spark's built-in watermark dedup."""
-    return movements.withWatermark("arrival_ts", _seconds(horizon)).dropDuplicatesWithinWatermark(list(keys))
+    """At-least-horizon dedup with Spark's built-in watermark dedup.
+
+    The built-in keeps whichever row of a key it meets first, so each batch is
+    first cut down to the earliest row of each key.
+    """
+    columns = list(movements.columns)
+
+    def earliest(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values(["_t_us", "seq"]).drop_duplicates(_KEY)[columns]
+
+    first = _with_buckets(movements, keys, buckets).groupBy(_BUCKET).applyInPandas(earliest, movements.schema)
+    return first.withWatermark("arrival_ts", _seconds(horizon)).dropDuplicatesWithinWatermark(list(keys))

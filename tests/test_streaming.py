@@ -7,7 +7,7 @@ import pytest
 
 from stocktally.operators import dedup
 from stocktally.plans.backfill import CounterRun
-from stocktally.settings import scratch_path
+from stocktally.settings import CounterSettings, scratch_path
 from stocktally.streaming.counter_job import CounterStreamJob
 from stocktally.streaming.jobs import dedup_stream_to_table
 from stocktally.streaming.sink import CounterStore
@@ -77,12 +77,10 @@ def test_stream_dedup_keeps_table_rows_across_batches(spark):
     assert {r.seq for r in out.collect()} == {r.seq for r in table.collect()} == {1, 3, 6, 7}
 
 
-@pytest.mark.parametrize("buckets", [None, 1, 4])
+@pytest.mark.parametrize("buckets", [1, 4])
 def test_stream_dedup_state_layouts_agree(spark, buckets):
     import random
 
-    from stocktally.settings import CounterSettings
-
     rnd = random.Random(9)
     rows = [(i, round(rnd.uniform(0, 60) * 2) / 2, f"t{rnd.randrange(6)}") for i in range(1, 120)]
     msgs = messages(spark, [(s, h, change_event(10, 1, t, 1)) for s, h, t in rows])
@@ -180,3 +178,33 @@ def test_message_stream_delivers_each_row_once(spark):
     q.awaitTermination(300)
     got = spark.read.parquet(out)
     assert got.count() == msgs.count() and got.exceptAll(msgs).count() == 0
+
+
+@pytest.mark.parametrize("hours_behind, reason", [(1.5, None), (8, "too_late")])
+def test_late_messages_have_one_outcome(spark, hours_behind, reason):
+    """Message 5 comes several batches after newer ones."""
+    hours = {1: 10, 2: 11, 3: 12, 4: 13, 5: 13 - hours_behind, 6: 14}
+    msgs = messages(spark, [(s, h, change_event(10, s, f"t{s}", 1)) for s, h in hours.items()])
+    feed = land(spark, msgs, [(s, s + 1) for s in hours])
+    store, counters = stream_counters(
+        spark, feed, snapshots(spark, F2_DIM), settings=CounterSettings(dedup_state_buckets=1)
+    )
+    counted = {r.seq for r in store.committed_table("ledger").collect()}
+    rejected = {(r.seq, r.reason) for r in store.committed_table("reject").collect()}
+    assert counted == set(hours) - ({5} if reason else set())
+    assert rejected == ({(5, reason)} if reason else set())
+    assert sum(counters.values()) == len(counted)
+
+
+def test_watermark_dedup_keeps_the_earliest_row_of_a_batch(spark):
+    rows = [(s, (97 * s) % 50 / 10, f"t{s % 7}") for s in range(1, 60)]
+    msgs = messages(spark, [(s, h, change_event(10, 1, t, 1)) for s, h, t in rows])
+    folder = scratch_path(spark, "test-feed")
+    msgs.repartition(6).write.parquet(folder)
+    out = dedup_stream_to_table(
+        spark, folder, scratch_path(spark, "o"), scratch_path(spark, "c"), mode="watermark", max_files_per_trigger=None
+    )
+    first = {}
+    for seq, hours, txn in sorted(rows, key=lambda r: (r[1], r[0])):
+        first.setdefault(txn, seq)
+    assert {r.seq for r in out.collect()} == set(first.values())
