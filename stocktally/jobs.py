@@ -293,12 +293,14 @@ def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rejects per reason and arrival hour."""
     run = counter_run(spark, folder)
+    run.stage_matched()
     return reports.reject_reason_counts(run.rejects, run.messages)
 
 
 def stream_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute messages received, counted, rejected and otherwise dropped."""
     run = counter_run(spark, folder)
+    run.stage_matched()
     return reports.stream_throughput(run.messages, run.ledger, run.rejects)
 
 

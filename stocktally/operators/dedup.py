@@ -12,11 +12,11 @@ without a bound:
 
 1. A per-key hash aggregate (partial, map-side combined, so a hot key costs
    one small record per task) finds each key's first row and whether all its
-   rows fall within one horizon of it; then only that first row is kept.
+   rows fall within one horizon of it; then only that first row goes on.
    Almost every key is of this kind.
-2. Keys spanning more than a horizon with at most ``heavy_key_rows`` rows are
-   folded per key inside the JVM (``collect_list``, ``array_sort``,
-   ``aggregate``); only kept rows are appended, so the fold is linear.
+2. Keys with at most ``heavy_key_rows`` rows are folded inside the JVM
+   (``collect_list``, ``array_sort``, ``aggregate``); only kept rows are
+   appended, so the fold is linear.
 3. Keys with more rows (placeholder ids shared by many rows) are walked over
    time buckets one horizon wide.  A bucket holds at most one kept row per
    key, and which row it is depends only on the previous bucket's kept row,
@@ -40,6 +40,8 @@ from stocktally.settings import scratch_path, stage
 
 _T = "_t_us"
 _B = "_bucket"
+# Heavy keys up to this many are broadcast; more are joined by Spark's own choice.
+BROADCAST_KEYS = 100_000
 
 
 def _horizon_us(horizon: timedelta) -> int:
@@ -184,26 +186,26 @@ def txn_dedup(
     out_cols = movements.columns
     rows = _with_time(movements, h_us)
     summary = _summary(rows, keys, h_us)
-    probe = max_key_rows is None or max_key_rows > heavy_key_rows
-    if probe:
-        # The summary (one row per key) is staged once: it answers the
-        # probe for heavy keys and feeds the join below without a second
-        # aggregation pass.
+    walked = None
+    if max_key_rows is None or max_key_rows > heavy_key_rows:
+        # Staged once (one row per key): it finds the heavy keys and feeds the
+        # join below without a second aggregation pass.
         summary = stage(summary, "dedup-summary")
-        probe = not summary.where(F.col("_n") > F.lit(heavy_key_rows)).isEmpty()
-    # One join of the rows with their key's summary serves all three tiers;
-    # a hot key's rows are split over tasks by adaptive skew-join handling
-    # (the summary side holds one row per key).
-    tagged = rows.join(summary, keys, "inner")
-    single = tagged.where(F.col("_single") & (F.col("seq") == F.col("_first_seq"))).select(*out_cols)
-    multi = tagged.where(~F.col("_single"))
-    light = _jvm_fold(multi.where(F.col("_n") <= F.lit(heavy_key_rows)), keys, out_cols, h_us)
-    result = single.unionByName(light)
-    if probe:
-        heavy_rows = multi.where(F.col("_n") > F.lit(heavy_key_rows)).select(*out_cols, _T, _B)
-        walked = _walk_heavy(heavy_rows, keys, out_cols + [_T], h_us)
-        result = result.unionByName(walked.select(*out_cols))
-    return result
+        heavy = summary.where(F.col("_n") > F.lit(heavy_key_rows)).select(*keys)
+        n_heavy = heavy.count()
+        if n_heavy:
+            if n_heavy <= BROADCAST_KEYS:
+                heavy = F.broadcast(heavy)
+            heavy_rows = rows.join(heavy, keys, "left_semi").select(*out_cols, _T, _B)
+            walked = _walk_heavy(heavy_rows, keys, out_cols + [_T], h_us).select(*out_cols)
+            # Heavy keys leave before the shuffle by key, so none lands in one task.
+            rows = rows.join(heavy, keys, "left_anti")
+    # A key within one horizon sends only its first row into the fold.
+    open_rows = rows.join(summary, keys, "inner").where(
+        ~F.col("_single") | (F.col("seq") == F.col("_first_seq"))
+    )
+    kept = _jvm_fold(open_rows, keys, out_cols, h_us)
+    return kept.unionByName(walked) if walked is not None else kept
 
 
 def dedup_outcomes(
@@ -223,22 +225,22 @@ def dedup_outcomes(
     h_us = _horizon_us(horizon)
     if kept is None:
         kept = txn_dedup(movements, keys, horizon, heavy_key_rows, max_key_rows)
-    k = _with_time(kept.select(*keys, "seq", "arrival_ts"), h_us).select(
-        *keys,
-        F.col("seq").alias("_kseq"),
-        F.col(_T).alias("_kt"),
-        F.explode(F.array(F.col(_B), F.col(_B) + F.lit(1))).alias(_B),
-    )
-    rows = _with_time(movements, h_us)
-    cand = rows.join(k, keys + [_B], "inner").where(
-        (F.col("_kt") < F.col(_T)) | ((F.col("_kt") == F.col(_T)) & (F.col("_kseq") <= F.col("seq")))
-    )
-    best = cand.groupBy("seq").agg(F.max(F.struct("_kt", "_kseq")).alias("_k"))
-    return (
-        rows.join(best, "seq", "inner")
+    deciding = (
+        _with_time(kept.select(*keys, "seq", "arrival_ts"), h_us)
         .select(
-            *movements.columns,
-            F.col("_k._kseq").alias("kept_seq"),
-            F.floor((F.col(_T) - F.col("_k._kt")) / F.lit(1000)).cast("long").alias("lag_ms"),
+            *keys,
+            F.struct(F.col(_T).alias("t"), F.col("seq").alias("seq")).alias("_k"),
+            F.explode(F.array(F.col(_B), F.col(_B) + F.lit(1))).alias(_B),
         )
+        .groupBy(*keys, _B)
+        .agg(F.collect_list("_k").alias("_kept"))  # two at most
+    )
+    here = F.struct(F.col(_T).alias("t"), F.col("seq").alias("seq"))
+    decided = _with_time(movements, h_us).join(deciding, keys + [_B], "inner").withColumn(
+        "_k", F.array_max(F.filter("_kept", lambda k: k <= here))
+    )
+    return decided.select(
+        *movements.columns,
+        F.col("_k.seq").alias("kept_seq"),
+        F.floor((F.col(_T) - F.col("_k.t")) / F.lit(1000)).cast("long").alias("lag_ms"),
     )

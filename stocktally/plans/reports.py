@@ -405,12 +405,13 @@ def op_table_mix(parsed: DataFrame) -> DataFrame:
 
 
 def redelivery_report(messages: DataFrame) -> DataFrame:
+    """Message ids delivered more than once; payloads are compared by digest,
+    so none of them is shuffled."""
     n = F.count(F.lit(1))
-    same = (F.count("payload") == 0) | (
-        (F.count("payload") == n) & (F.min("payload") == F.max("payload"))
-    )
+    same = (F.count("_h") == 0) | ((F.count("_h") == n) & (F.min("_h") == F.max("_h")))
     return (
-        messages.groupBy("msg_id")
+        messages.select("msg_id", "arrival_ts", F.sha2("payload", 256).alias("_h"))
+        .groupBy("msg_id")
         .agg(
             n.alias("deliveries"),
             F.min("arrival_ts").alias("first_arrival"),
@@ -492,12 +493,12 @@ def schema_drift_keys(classified_with_payload: DataFrame) -> DataFrame:
 
 
 def reject_reason_counts(rejects: DataFrame, messages: DataFrame) -> DataFrame:
-    rows = rejects.select("seq", "reason").join(
-        messages.select("seq", "arrival_ts", "payload"), "seq", "inner"
+    rows = rejects.select("seq", "reason", F.sha2("payload", 256).alias("_h")).join(
+        messages.select("seq", "arrival_ts"), "seq", "inner"
     )
     return rows.groupBy(utc_trunc("hour", "arrival_ts").alias("hour"), "reason").agg(
         F.count(F.lit(1)).alias("rejects"),
-        F.countDistinct("payload").alias("distinct_payloads"),
+        F.countDistinct("_h").alias("distinct_payloads"),
     )
 
 
@@ -614,10 +615,21 @@ def dimension_coverage(assigned: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def unknown_branch_recovery(unknown: DataFrame, clean: DataFrame) -> DataFrame:
-    later = clean.select(
-        F.col("snapshot_ts").alias("_read_ts"), F.col("branch_id").alias("branch"), "cpy_id"
-    )
-    rows = unknown.join(later, "branch", "inner").where(F.col("_read_ts") > F.col("snapshot_ts"))
-    return rows.groupBy("seq", "branch").agg(F.min(F.struct("_read_ts", "cpy_id")).alias("_m")).select(
-        "seq", "branch", F.col("_m._read_ts").alias("first_match_ts"), F.col("_m.cpy_id").alias("cpy_id")
+    """The first later read that holds each unknown row's branch.
+
+    It depends only on the branch and the read in force, so it is found once
+    for each such pair, in one pass over the branch's reads from last to first.
+    """
+    pairs = unknown.where(F.col("snapshot_ts").isNotNull()).select("branch", "snapshot_ts").distinct()
+    reads = clean.select(
+        F.col("branch_id").alias("branch"), "snapshot_ts", F.struct("snapshot_ts", "cpy_id").alias("_read")
+    )
+    later = Window.partitionBy("branch").orderBy(F.col("snapshot_ts").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    matches = (
+        reads.unionByName(pairs, allowMissingColumns=True)
+        .withColumn("_match", F.last("_read", ignorenulls=True).over(later))
+        .where(F.col("_read").isNull() & F.col("_match").isNotNull())
+    )
+    return unknown.join(matches, ["branch", "snapshot_ts"], "inner").select(
+        "seq", "branch", F.col("_match.snapshot_ts").alias("first_match_ts"), F.col("_match.cpy_id").alias("cpy_id")
     )
