@@ -438,6 +438,11 @@ def lookup_miss_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.lookup_miss_report(looked, requests)
 
 
+def stock_elsewhere(spark: SparkSession, folder: str) -> DataFrame:
+    """For requests that find no stock, the branch of the same company that holds most of the SKU."""
+    return reports.stock_elsewhere(_requests(spark, folder), counter_store_merge(spark, folder))
+
+
 def counter_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Counter store totals as they stood at 2026-11-09 00:00 UTC."""
     as_of = datetime(2026, 11, 9, tzinfo=timezone.utc)

@@ -303,6 +303,39 @@ def lookup_miss_report(looked_up: DataFrame, requests: DataFrame) -> DataFrame:
     return requests.join(misses, "request_id", "inner").select("request_id", "client", reason.alias("reason"))
 
 
+def stock_elsewhere(requests: DataFrame, store: DataFrame) -> DataFrame:
+    """For each request whose key has no stock, the branch of the same company
+    that holds most of the SKU: ``request_id, other_branch, other_total``.
+
+    Equal totals go to the first branch in order; both columns are null when
+    no other branch has any.  Requests with a positive total, or whose key
+    has fewer than two pipes, have no row.
+    """
+    part = F.split("counter_key", r"\|", 3)
+    parts = [part[0].alias("branch"), part[1].alias("company"), part[2].alias("sku")]
+    whole = F.size(part) == 3
+    # The best two branches of each SKU answer every request: one of them is another branch.
+    most = Window.partitionBy("company", "sku").orderBy(F.col("total").desc(), F.col("branch"))
+    offers = (
+        store.where(whole & (F.col("total") > 0))
+        .select(*parts, "total")
+        .withColumn("rank", F.row_number().over(most))
+        .where("rank <= 2")
+        .groupBy("company", "sku")
+        .agg(F.array_sort(F.collect_list(F.struct("rank", "branch", "total"))).alias("offers"))
+    )
+    short = (
+        requests.where(whole)
+        .join(store.select("counter_key", "total"), "counter_key", "left")
+        .where("coalesce(total, 0) <= 0")
+        .select("request_id", *parts)
+    )
+    best = F.get(F.filter("offers", lambda o: o["branch"] != F.col("branch")), F.lit(0))
+    return short.join(offers, ["company", "sku"], "left").select(
+        "request_id", best["branch"].alias("other_branch"), best["total"].alias("other_total")
+    )
+
+
 # --- sketches ---------------------------------------------------------------
 
 
