@@ -20,6 +20,7 @@ from stocktally.plans import reports
 from stocktally.plans.backfill import CounterRun
 from stocktally.plans.forecast import daily_movement_forecast as forecast_daily
 from stocktally.plans.outliers import movement_outliers
+from stocktally.plans.source_rows import detail_rows
 from stocktally.plans.store import (
     load_snapshots,
     merge_into_store,
@@ -129,6 +130,13 @@ def delete_events_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def detail_table_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Present rows of the source's transaction detail table, rebuilt from its changes and written."""
+    path = scratch_path(spark, "detail-rows")
+    detail_rows(_messages(spark, folder), DEFAULT.source_table).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def hot_branch_share(spark: SparkSession, folder: str) -> DataFrame:
     """Message volume per branch, its share and rank, to size partitions for hot keys."""
     return reports.hot_branch_share(cdc.movement_project(_messages(spark, folder)))
