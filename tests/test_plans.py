@@ -34,3 +34,9 @@ def test_command_line_runs_a_job(spark, data_dir, tmp_path, capsys):
     out = str(tmp_path / "top")
     assert main(["top_movers", os.path.join(data_dir, "sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() == 100
+
+
+def test_dedup_reads_the_staged_messages_twice(spark, data_dir):
+    """Once for the key summary and once for the rows."""
+    run = jobs.counter_run(spark, os.path.join(data_dir, "sf0.001"))
+    assert plan_text(run.kept).count("FileScan parquet") == 2
