@@ -2,18 +2,20 @@
 
 Two zstandard dictionaries are trained, one on ordinary text and one that also
 holds what toxic texts say more often.  A window of text that the second
-compresses better than the first sounds toxic.  Windows with such a gain are
-looked at again in groups of eight words, and a calibrated logistic curve turns
-the gains of a whole text into a score.
+compresses better than the first sounds toxic.  So does a group of eight words,
+wherever in the text it starts, and a calibrated logistic curve turns the gains
+of a whole text into a score.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from stocktally.llm.sampling import per_label
 
 WINDOW = 128
 GROUP = 8
+# The shortest repeat that compression looks for.
+MATCH = 4
 # About this many texts of each label are sampled.  Longer texts are not used for training.
 TEXTS_PER_LABEL = 3_000
 TRAINING_CHARS = 20_000
@@ -36,6 +40,8 @@ _GROUP_WORD = re.compile(rb"[^\x00-\x20!-@\[-`{-~]+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """Two dictionaries, of which ``toxic`` ends with ``ordinary``, and the weights of the curve."""
+
     ordinary: bytes
     toxic: bytes
     weights: tuple[float, ...]
@@ -48,7 +54,7 @@ class ToxicityModel:
 def _sizer(dictionary: bytes):
     """A function that gives the compressed size of a window."""
     parameters = zstandard.ZstdCompressionParameters(
-        window_log=17, chain_log=16, hash_log=16, search_log=4, min_match=4, strategy=zstandard.STRATEGY_LAZY2,
+        window_log=17, chain_log=16, hash_log=16, search_log=4, min_match=MATCH, strategy=zstandard.STRATEGY_LAZY2,
         write_content_size=False, write_checksum=False, write_dict_id=False,
     )
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -57,27 +63,78 @@ def _sizer(dictionary: bytes):
     return lambda window: len(compress(window))
 
 
+def _any_of(strings: list[bytes]) -> bytes:
+    """An expression for any of the sorted strings that tries each shared beginning once."""
+    if b"" in strings:
+        return b""
+    tails = [re.escape(head) + _any_of([s[1:] for s in same]) for head, same in groupby(strings, lambda s: s[:1])]
+    return b"(?:" + b"|".join(tails) + b")"
+
+
+def _heads(data: np.ndarray) -> np.ndarray:
+    """A 16-bit hash of the four bytes from each position on."""
+    wide = data.astype(np.uint32)
+    four = wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24
+    return four * np.uint32(0x9E3779B1) >> np.uint32(16)
+
+
+@lru_cache(maxsize=4)
+def _finder(ordinary: bytes, toxic: bytes):
+    """A function that finds the shortest strings that only the toxic dictionary can match.
+
+    Data without such a string has the same size with both dictionaries: the
+    ordinary text stands last in both, and compression prefers the later of
+    two equal matches.
+    """
+    own = len(toxic) - len(ordinary)
+    only = set()
+    for start in range(own):
+        end = start + MATCH
+        while end <= own and toxic[start:end] in ordinary:
+            end += 1
+        only.add(toxic[start:end])
+    only = sorted(s for s in only if len(s) >= MATCH and s[1:] not in only)
+    match = re.compile(_any_of(only), re.DOTALL).match
+    known = np.zeros(1 << 16, bool)
+    for string in only:
+        known[_heads(np.frombuffer(string[:MATCH], np.uint8))] = True
+
+    def find(data: bytes) -> Iterator[tuple[int, int]]:
+        if len(data) >= MATCH:
+            for start in np.flatnonzero(known[_heads(np.frombuffer(data, np.uint8))]).tolist():
+                if found := match(data, start):
+                    yield found.span()
+
+    return find
+
+
 def gains(text: str, ordinary: bytes, toxic: bytes) -> list[float]:
     """What the toxic dictionary saves on a text.
 
-    The best group of words, the best window, the mean window, and the share
-    of groups that save three bytes or more.
+    The best group of words, the best window, the mean window, the number of
+    groups that save three bytes or more for each window, and the logarithm of
+    the number of windows.  ``toxic`` must end with ``ordinary``.
     """
-    plain, loaded = _sizer(ordinary), _sizer(toxic)
+    plain, loaded, find = _sizer(ordinary), _sizer(toxic), _finder(ordinary, toxic)
     data = text.lower().encode()
-    best = strong = windows = total = 0
-    most = -WINDOW
-    for i in range(0, max(1, len(data)), WINDOW):
-        window = data[i : i + WINDOW]
-        gain = plain(window) - loaded(window)
-        windows, total, most = windows + 1, total + gain, max(most, gain)
-        if gain > 0:
-            words = _GROUP_WORD.findall(window)
-            for j in range(max(1, len(words) - GROUP + 1)):
-                group = b" " + b" ".join(words[j : j + GROUP]) + b" "
-                gain = plain(group) - loaded(group)
-                best, strong = max(best, gain), strong + (gain >= 3)
-    return [best, most, total / windows, strong / windows, float(np.log(windows))]
+    windows = max(1, -(-len(data) // WINDOW))
+    saved = [0] * windows
+    for i in sorted({start // WINDOW for start, end in find(data) if start // WINDOW == (end - 1) // WINDOW}):
+        window = data[i * WINDOW : (i + 1) * WINDOW]
+        saved[i] = plain(window) - loaded(window)
+
+    words = _GROUP_WORD.findall(data)
+    line = b" " + b" ".join(words) + b" "
+    gaps = list(accumulate(map(len, words), lambda gap, size: gap + size + 1, initial=0))
+    best = strong = done = 0
+    for start, end in find(line):
+        first = max(done, bisect_left(gaps, end - 1) - GROUP)
+        done = max(done, min(bisect_right(gaps, start), max(1, len(words) - GROUP + 1)))
+        for j in range(first, done):
+            group = line[gaps[j] : gaps[min(j + GROUP, len(words))] + 1]
+            gain = plain(group) - loaded(group)
+            best, strong = max(best, gain), strong + (gain >= 3)
+    return [best, max(saved), sum(saved) / windows, strong / windows, float(np.log(windows))]
 
 
 def _with_constant(features: np.ndarray) -> np.ndarray:

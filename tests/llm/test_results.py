@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stocktally.llm import queries
+from stocktally.llm import queries, toxicity
 from stocktally.llm.bpe import encode_and_decode, read_ranks
 from stocktally.llm.components import connected_components
 from stocktally.llm.decontaminate import benchmark_leaks
@@ -174,6 +174,27 @@ def test_leaks_match_shared_shingles(spark, data_dir):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, items).collect()} == wanted and wanted
 
 
+def test_toxicity_compares_every_group_of_words():
+    """Texts of made-up words, with a telling one at any place, against compressing each group by itself."""
+    draw = random.Random(6)
+    usual = ["".join(draw.choices("aeinrst", k=draw.randint(1, 9))) for _ in range(300)]
+    ordinary = " ".join(usual).encode()
+    toxic = b" grumblefish snortwhistle inrest " + ordinary
+    plain, loaded = toxicity._sizer(ordinary), toxicity._sizer(toxic)
+    for size in [0, 1, 7, 8, 9, *range(10, 100)]:
+        words = draw.choices(usual, k=size)
+        words[size // 2 : size // 2 + 1] = [draw.choice(["grumblefish", "snortwhistle", "inrest", "fish"])]
+        groups = [f" {' '.join(words[j : j + 8])} ".encode() for j in range(max(1, len(words) - 7))]
+        saved = [plain(group) - loaded(group) for group in groups]
+        text = ", ".join(words)
+        windows = [text[i : i + 128].encode() for i in range(0, len(text), 128)]
+        whole = [plain(window) - loaded(window) for window in windows]
+        assert toxicity.gains(text, ordinary, toxic) == [
+            max(0, *saved), max(whole), sum(whole) / len(whole), sum(s >= 3 for s in saved) / len(whole),
+            np.log(len(whole)),
+        ]
+
+
 def test_models_on_held_out_rows(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
