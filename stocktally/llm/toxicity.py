@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one that also
-holds what toxic texts say more often.  A window of text that the second
+One zstandard dictionary is trained on ordinary text; a second is the same
+behind the words that toxic texts use more often.  A window of text that the second
 compresses better than the first sounds toxic.  So does a group of eight words,
 wherever in the text it starts, and a calibrated logistic curve turns the gains
 of a whole text into a score.
