@@ -23,6 +23,7 @@ TEMPLATES = {
         "Released under the MIT License",
         "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
     ),
     "GPL-3.0": (
         "Licensed under the GNU General Public License, version 3",
@@ -32,14 +33,50 @@ TEMPLATES = {
     "GPL-2.0": (
         "Licensed under the GNU General Public License, version 2",
         "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
     ),
+    "LGPL-2.0": (
+        "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    ),
+    "LGPL-2.1": (
+        "Licensed under the GNU Lesser General Public License, version 2.1",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    ),
+    "LGPL-3.0": (
+        "Licensed under the GNU Lesser General Public License, version 3",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    ),
+    "AGPL-3.0": (
+        "Licensed under the GNU Affero General Public License, version 3",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    ),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License", "BSD 2-Clause License"),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License",
+        "BSD 3-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
+    "ISC": (
+        "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0",),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "CC0-1.0": ("Creative Commons CC0 1.0 Universal",),
     "CC-BY-4.0": ("Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
@@ -48,6 +85,8 @@ TEMPLATES = {
 LICENCE_FILES = ("license", "licence", "copying", "unlicense")
 COSINE = 0.7
 SENTENCE_END = r"[\r\n]+|(?<=[.!?;])[ \t]+"
+# The same for sentences wrapped over lines: they end at a full stop or at a line without letters and digits.
+WRAPPED_SENTENCE_END = r"(?<=[.!?])\s++(?![0-9])|(?>\r\n?|\n)[^A-Za-z0-9\r\n]*+[\r\n]"
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
@@ -90,8 +129,9 @@ def _vectors(texts: DataFrame, rarity: DataFrame, rarest: float) -> DataFrame:
 def notices(files: DataFrame, templates: DataFrame) -> DataFrame:
     """``id, licence, score`` of the best notice in each file of ``id, text`` that has one.
 
-    A sentence matches the template with the highest cosine of 0.7 or more;
-    ties go to the licence first in the alphabet.
+    Sentences are compared line by line and, as notices are often wrapped, also
+    whole.  A sentence matches the template with the highest cosine of 0.7 or
+    more; ties go to the licence first in the alphabet.
     """
     phrases = staged(
         templates.select("licence", F.lower("text").alias("template"), _terms("text").alias("terms"))
@@ -112,7 +152,10 @@ def notices(files: DataFrame, templates: DataFrame) -> DataFrame:
     heavy = vectors.withColumn("reached", F.sqrt(F.sum(F.col("share") ** 2).over(lightest)))
     heavy = [r[0] for r in heavy.where(F.col("reached") >= COSINE - 1e-9).select("term").distinct().collect()]
     sentences = (
-        files.select("id", F.explode(F.split("text", SENTENCE_END)).alias("sentence"))
+        files.select(
+            "id",
+            F.explode(F.concat(F.split("text", SENTENCE_END), F.split("text", WRAPPED_SENTENCE_END))).alias("sentence"),
+        )
         .select("id", _terms("sentence").alias("terms"))
         .where(F.arrays_overlap("terms", F.array(*map(F.lit, heavy))))
         .select("id", F.array_join("terms", " ").alias("sentence"))

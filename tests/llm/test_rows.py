@@ -113,3 +113,25 @@ def test_licences_come_from_the_nearest_directory(spark):
         1: ("MIT", "notice"), 2: ("Apache-2.0", "directory"), 3: ("Apache-2.0", "notice"), 4: ("Apache-2.0", "notice"),
         5: ("MIT", "directory"), 6: (None, None), 7: (None, None),
     }
+
+
+def test_wrapped_notices_are_compared_whole(spark):
+    header = """/*
+ * Copyright (C) 2020 Some Body
+ *
+ * This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {}General Public License
+ * as published by the Free Software Foundation; either version {}
+ * of the License, or (at your option) any later version.
+ */
+int main;"""
+    texts = {
+        "GPL-2.0": header.format("program", "", "2"), "GPL-3.0": header.format("program", "", "3"),
+        "LGPL-2.1": header.format("library", "Lesser ", "2.1"), "AGPL-3.0": header.format("program", "Affero ", "3"),
+        "LGPL-3.0": "# Licensed under the GNU Lesser\r\n# General Public License, version 3\r\n#\r\nimport this",
+        "MIT": "Some words\nReleased under the MIT License\nmore words",
+    }
+    rows = [(i, name, text) for i, (name, text) in enumerate(texts.items())]
+    files = spark.createDataFrame(rows, "doc_id long, path string, text string")
+    found = {r.path: r.licence for r in file_licences(files, default_templates(spark)).collect()}
+    assert found == {name: name for name in texts}
