@@ -19,6 +19,8 @@ from stocktally.llm.components import connected_components
 # Where an HTML page names another address as itself: its canonical link and its immediate redirect.
 CANONICAL_LINK = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 META_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+# What a page's relative addresses start from, if not from its own address.
+BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 class Rule(NamedTuple):
@@ -65,20 +67,46 @@ def usual_address(url: Column) -> Column:
     return F.when(host != "", F.concat(F.lit("https://"), host, path))
 
 
+def resolved(target: Column, page: Column) -> Column:
+    """The full address that ``target`` means on a page; null if it is empty or no web address."""
+    root = F.regexp_extract(page, r"^[^/?#]*://[^/?#]*", 0)
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    folder = F.regexp_extract(path_of(page), r"(?s)^.*/", 0)
+    path = F.when(path.startswith("/"), path).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    # A last step of one or two dots names a folder.
+    steps = F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/")
+    walked = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return (
+        F.when(target == "", None)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target))
+        .when(root == "", None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(root, "^[^/]*", 0), target))
+        .when(target.startswith("#"), F.concat(F.regexp_extract(page, "(?s)^[^#]*", 0), target))
+        .when(target.startswith("?"), F.concat(F.regexp_extract(page, "(?s)^[^?#]*", 0), target))
+        .otherwise(F.concat(root, F.array_join(walked, "/"), F.regexp_extract(target, r"(?s)[?#].*$", 0)))
+    )
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """``url, target`` links from each page to its usual address and to those its HTML names."""
-    def named(pattern: str) -> Column:
-        found = F.regexp_extract("html", pattern, 1)
-        return F.when(found.contains("://"), found)
-
-    targets = F.array(
-        usual_address(F.col("url")),
-        named(CANONICAL_LINK),
-        usual_address(named(CANONICAL_LINK)),
-        named(META_REFRESH),
-        usual_address(named(META_REFRESH)),
+    named = pages.select(
+        "url",
+        F.regexp_extract("html", BASE, 1).alias("base"),
+        F.array(F.regexp_extract("html", CANONICAL_LINK, 1), F.regexp_extract("html", META_REFRESH, 1)).alias("named"),
+    )
+    start = F.coalesce(resolved(F.col("base"), F.col("url")), F.col("url"))
+    full = named.select("url", start.alias("start"), F.explode("named").alias("target")).where("target != ''").select(
+        "url", resolved(F.col("target"), F.col("start")).alias("target")
     )
-    return pages.select("url", F.explode(targets).alias("target")).where("target is not null").distinct()
+    usual = pages.select("url", usual_address(F.col("url")).alias("target"))
+    links = usual.union(full).union(full.select("url", usual_address(F.col("target"))))
+    return links.where("target is not null").distinct()
 
 
 def judge_urls(

@@ -1,6 +1,7 @@
 """Every operator on odd rows: nulls, empty and long texts, repeats, empty tables, clashing columns."""
 
 import os
+from urllib.parse import urljoin
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from stocktally.llm import bpe, decontaminate, exact_dedup, language, near_dedup, personal_data, token_store, toxicity
 from stocktally.llm.licences import default_templates, file_licences
 from stocktally.llm.toxicity import ToxicityModel
-from stocktally.llm.url_filter import Rule, judge_urls
+from stocktally.llm.url_filter import Rule, judge_urls, resolved
 from stocktally.settings import scratch_path
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -101,6 +102,28 @@ def test_urls(spark):
     assert judge_urls(pages.where("false"), rules).count() == 0
 
 
+def test_relative_links_reach_their_address(spark):
+    page = "https://good.org/a/b/c.html?q#f"
+    targets = [
+        "/fr/1", "d", "./d?x=http://y", "../d#e", "../../../d", "..", ".", "d/./e/../f/", "?z", "#z", "//bad.net/fr/1",
+        "http://bad.net/x",
+    ]
+    rows = spark.createDataFrame([(page, t) for t in targets] + [("https://good.org", "d")], "page string, target string")
+    found = rows.select("page", "target", resolved(F.col("target"), F.col("page")).alias("full")).collect()
+    assert [r.full for r in found] == [urljoin(r.page, r.target) for r in found]
+
+    refresh = '<base href="//bad.net/fr/"><meta http-equiv="refresh" content="0; url=1">'
+    pages = spark.createDataFrame(
+        [
+            (1, "https://good.org/x", '<link rel="canonical" href="/fr/1">'), (2, "https://good.org/y", refresh),
+            (3, "https://good.org/z", '<link rel="canonical" href="mailto:someone">'),
+        ],
+        "page_id long, url string, html string",
+    )
+    rules = [Rule("block", "good.org", "/fr/"), Rule("block", "bad.net", "/fr/")]
+    assert {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()} == {1: "block", 2: "block", 3: "allow"}
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     notice = "Some words.\n# Licensed under the Apache License, Version 2.0.\nMore words."
     rows = [
