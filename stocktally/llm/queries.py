@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktally.llm import bpe, decontaminate, exact_dedup, language, near_dedup, personal_data, token_store, toxicity
+from stocktally.llm import bpe, decontaminate, exact_dedup, language, near_dedup, personal_data, token_store, toxicity, whitening
 from stocktally.llm.url_filter import Rule, judge_urls
 from stocktally.settings import scratch_path
 
@@ -108,3 +108,18 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by rules that its aliases share."""
     return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the leading principal components, one row for each component."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    fitted = whitening.fit_whitening(embeddings)
+    explained = F.lit((fitted.values / (fitted.trace or 1)).tolist()) if len(fitted.values) else F.array().cast("array<double>")
+    return (
+        whitening.whiten(embeddings, fitted)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+        .select(
+            "vec_id", (F.col("i") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation",
+            "whitened", F.get(explained, "i").alias("explained"), F.lit(fitted.identity_error).alias("identity_error"),
+        )
+    )
