@@ -14,6 +14,7 @@ import base64
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.llm.pieces import PATTERN, PieceValues
-from stocktally.llm.staging import staged
+from stocktally.llm.staging import staged_by
 
 # Characters of text in one block; it bounds a task's memory.
 BLOCK_CHARS = 40_000_000
-# Words of a block travel in this many bundles; a bundle's number fits a byte.
-BUNDLES = 256
+# Words of a block travel in this many bundles at least, and in as many as a shuffle has partitions.
+LEAST_BUNDLES = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -99,12 +100,16 @@ def _unpack_ids(packed: bytes) -> list[bytes]:
     return _cut_up(numbers[start:].tobytes(), numbers[1:start])
 
 
+def _bundle_type(bundle_count: int) -> np.dtype:
+    return np.min_scalar_type(bundle_count - 1)
+
+
 BLOCK_SCHEMA = (
     "block long, doc_ids array<long>, counts array<long>, positions binary, dealt binary, words array<binary>"
 )
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(bundle_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents: word positions, and the distinct words in bundles by hash."""
     block = TaskContext.get().partitionId() << 32
     ids, counts, positions, chars = [], [], [], 0
@@ -119,9 +124,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank[order] = np.arange(len(words), dtype=np.uint32)
         spelled = list(words)
         encoded = [spelled[i].encode() for i in order.tolist()]
-        dealt = bytes(zlib.crc32(word) % BUNDLES for word in encoded)
-        bundles: list[list[bytes]] = [[] for _ in range(BUNDLES)]
-        for word, bundle in zip(encoded, dealt):
+        dealt = np.array([zlib.crc32(word) % bundle_count for word in encoded], _bundle_type(bundle_count))
+        bundles: list[list[bytes]] = [[] for _ in range(bundle_count)]
+        for word, bundle in zip(encoded, dealt.tolist()):
             bundles[bundle].append(word)
         return pa.record_batch(
             [
@@ -129,7 +134,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([ids], pa.list_(pa.int64())),
                 pa.array([counts], pa.list_(pa.int64())),
                 pa.array([_pack(rank[numbers])], pa.binary()),
-                pa.array([dealt], pa.binary()),
+                pa.array([dealt.tobytes()], pa.binary()),
                 pa.array([[_pack_words(b) for b in bundles]], pa.list_(pa.binary())),
             ],
             names=["block", "doc_ids", "counts", "positions", "dealt", "words"],
@@ -178,7 +183,7 @@ def _word_encoder(ranks: dict[bytes, int]):
     return run
 
 
-def _assembler(token_bytes: list[bytes]):
+def _assembler(token_bytes: list[bytes], bundle_count: int):
     """Puts the ids of a block's words in order and decodes them."""
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -187,7 +192,7 @@ def _assembler(token_bytes: list[bytes]):
         bundles = [iter(_unpack_ids(bundles[i])) for i in order]
         row = left.to_pylist()[0]
         # Words were dealt to bundles in the order of their numbers.
-        ids = [next(bundles[b]) for b in np.frombuffer(row["dealt"], np.uint8).tolist()]
+        ids = [next(bundles[b]) for b in np.frombuffer(row["dealt"], _bundle_type(bundle_count)).tolist()]
         positions = _unpack(row["positions"])
         out: dict[str, list] = {"doc_id": row["doc_ids"], "ids": [], "decoded": []}
         start = 0
@@ -217,7 +222,9 @@ def encode_and_decode(
     for token, rank in ranks.items():
         token_bytes[rank] = token
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    blocks = staged(texts.mapInArrow(_cut, BLOCK_SCHEMA), "word-positions")
+    bundle_count = max(LEAST_BUNDLES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Laid out by block, so that the positions stay where they are and only the ids travel.
+    blocks = staged_by(texts.mapInArrow(partial(_cut, bundle_count), BLOCK_SCHEMA), "block", "word-positions")
     encoded = (
         blocks.select("block", F.posexplode("words").alias("bundle", "words"))
         .repartition("bundle")
@@ -228,6 +235,6 @@ def encode_and_decode(
         blocks.drop("words")
         .groupBy("block")
         .cogroup(encoded.groupBy("block"))
-        .applyInArrow(_assembler(token_bytes), "doc_id long, ids binary, decoded binary")
+        .applyInArrow(_assembler(token_bytes, bundle_count), "doc_id long, ids binary, decoded binary")
         .withColumnRenamed("doc_id", id_col)
     )
