@@ -20,7 +20,8 @@ from stocktally.plans import reports
 from stocktally.plans.backfill import CounterRun
 from stocktally.plans.forecast import daily_movement_forecast as forecast_daily
 from stocktally.plans.outliers import movement_outliers
-from stocktally.plans.source_rows import detail_rows
+from stocktally.plans.source_rows import counters_against_rows, detail_rows
+from stocktally.plans.state_size import ids_held_by_hour
 from stocktally.plans.store import (
     load_snapshots,
     merge_into_store,
@@ -137,6 +138,12 @@ def detail_table_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def counter_vs_source_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each counter beside the sum of the source's present rows, to show how far the job's rules mislead it."""
+    counted = counter_run(spark, folder).counters
+    return counters_against_rows(counted, _messages(spark, folder), _snapshots(spark, folder))
+
+
 def hot_branch_share(spark: SparkSession, folder: str) -> DataFrame:
     """Message volume per branch, its share and rank, to size partitions for hot keys."""
     return reports.hot_branch_share(cdc.movement_project(_messages(spark, folder)))
@@ -173,6 +180,12 @@ def dedup_suppressed(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dedup_suppressed(counter_run(spark, folder).duplicates)
 
 
+def dedup_state_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Most transaction ids that the dedup holds at once in each hour, to size the state store."""
+    run = counter_run(spark, folder)
+    return ids_held_by_hour(run.kept, run.filtered, run.settings.horizon)
+
+
 def transaction_line_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of multi-SKU transactions that the transaction-id dedup discards."""
     return reports.transaction_line_loss(counter_run(spark, folder).duplicates)

@@ -40,6 +40,16 @@ def bad_value_rows(route0: DataFrame, separator: str = "|") -> DataFrame:
     )
 
 
+def outcome_column(route0_companies: tuple[str, ...] | list[str]) -> F.Column:
+    """What becomes of a deduplicated movement joined with its company (null: unknown branch)."""
+    return (
+        F.when(F.col("company").isNull(), "unknown_branch")
+        .when(~F.col("company").isin(list(route0_companies)), "route_1")
+        .when(bigint_text(F.col("value")).isNull(), "bad_value")
+        .otherwise("counted")
+    )
+
+
 def stock_counter(deltas: DataFrame, value: str = "delta") -> DataFrame:
     """Signed sum per key; keys that cancel stay at 0.
 

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.functions.envelope import JSON_OPTIONS, ROW_FIELDS, row_schema
+from stocktally.functions.totals import as_bigint, wide
 from stocktally.operators.cdc import classify_messages, table_filter
+from stocktally.plans.backfill import CounterRun
+from stocktally.settings import DEFAULT, CounterSettings
 
 IDENTITY = ("branch", "sku", "transaction_id", "line_no")
 _FIELDS = (*ROW_FIELDS, ("line_no", "line_no"))
 
 
-def detail_rows(messages: DataFrame, table: str = "TRANSACTION_DETAIL") -> DataFrame:
+def detail_rows(messages: DataFrame, table: str = "TRANSACTION_DETAIL", with_arrival: bool = False) -> DataFrame:
     """Rows of ``table`` as the latest change of each left them.
 
     Creates, reads and updates set the row in ``after``; deletes remove the
@@ -22,7 +25,8 @@ def detail_rows(messages: DataFrame, table: str = "TRANSACTION_DETAIL") -> DataF
     with a null in their identity have no effect, and an update without a
     whole new row removes nothing.
 
-    Returns the identity columns, ``value`` and the deciding ``seq``.
+    Returns the identity columns, ``value`` and the deciding ``seq``, on request
+    with that message's ``arrival_ts``.
     """
     parsed = classify_messages(messages, strict=False, keep_before=True, fields=_FIELDS)
     parsed = table_filter(parsed.where("reason is null or reason = 'missing_field'"), table)
@@ -57,5 +61,24 @@ def detail_rows(messages: DataFrame, table: str = "TRANSACTION_DETAIL") -> DataF
         effects.groupBy(*[F.col(f"effect.row.{name}").alias(name) for name in IDENTITY])
         .agg(latest.alias("last"))
         .where("not last.gone")
-        .select(*IDENTITY, "last.value", "last.seq")
+        .select(*IDENTITY, "last.value", "last.seq", *["last.arrival_ts"] * with_arrival)
+    )
+
+
+def counters_against_rows(
+    counted: DataFrame, messages: DataFrame, snapshots: DataFrame, settings: CounterSettings = DEFAULT
+) -> DataFrame:
+    """Each counter beside the sum of the source's present rows: ``counter_key, counted, in_rows, difference``.
+
+    A row belongs to the company that its branch had when its deciding message
+    arrived, and counts under the same rules as a movement.  A key that one side
+    lacks is 0 there; keys that agree stay.
+    """
+    rows = detail_rows(messages, settings.source_table, with_arrival=True)
+    in_rows = CounterRun.after_dedup(rows, snapshots, settings).counters
+    sides = counted.select("counter_key", F.col("total").alias("counted")).join(
+        in_rows.select("counter_key", F.col("total").alias("in_rows")), "counter_key", "full"
+    )
+    return sides.na.fill(0, ["counted", "in_rows"]).withColumn(
+        "difference", as_bigint(wide(F.col("counted")) - wide(F.col("in_rows")))
     )

@@ -58,6 +58,8 @@ class CounterSettings:
     # Messages of the stream further behind the newest one than this are set
     # aside as too_late; nearer ones are judged as if they had come in order.
     allowed_lateness: timedelta = timedelta(hours=6)
+    # If false, those are compared with the times still held instead.
+    set_aside_late: bool = True
     # Late rejects (unknown branch, bad value) are broadcast to pick their
     # payloads out of the message scan when at most this many rows.
     broadcast_max_rows: int = 2_000_000

@@ -2,19 +2,19 @@
 
 Plan of one query:
 
-    message files --parse--> rejects (malformed / unknown field / missing field)
-                  \\--------> movements -> table filter -> exact stateful dedup
-    union of both --foreachBatch--> snapshot in force -> branch join -> route
-                  -> counter key -> per-key deltas -> CounterStore (once per batch)
+    messages --parse once--> exact stateful dedup: every message gets a verdict
+    foreachBatch --> snapshot in force -> branch join -> route -> counter key
+                 -> per-key deltas, rejects, ledger, outcomes -> CounterStore (once per batch)
 
 Dedup state lives in Spark's state store and is checkpointed with the
 query, so a restart resumes with it.  Everything after the dedup runs per
-micro-batch in ``foreachBatch``: the branch view is read fresh for every
-batch (so reads added by the snapshot loader every refresh period are seen
-without restarting), and each movement joins the read in force at its
-arrival, exactly as the batch job does -- a replayed batch joins the same
-data.  The batch's deltas, rejects and ledger rows are written as one
-attempt and committed by batch id, so a re-delivered batch counts once.
+micro-batch in ``foreachBatch``.  The branch view comes either from a
+``BranchViewCapture``, which re-reads the live view every refresh period and
+keeps each read, or from a function that returns the reads that some other job
+keeps.  Each movement joins the read in force at its arrival, exactly as the
+batch job does, so a replayed batch joins the same data.  The batch's deltas,
+rejects and ledger rows are written as one attempt and committed by batch id,
+so a re-delivered batch counts once.
 """
 
 from __future__ import annotations
@@ -26,47 +26,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.operators import cdc
+from stocktally.operators.counters import outcome_column
 from stocktally.plans.backfill import LEDGER_COLUMNS, CounterRun
 from stocktally.plans.reports import key_deltas
 from stocktally.settings import DEFAULT, CounterSettings
 from stocktally.sources import stream_messages
-from stocktally.streaming.dedup_state import stream_dedup
+from stocktally.streaming.branch_view import BranchViewCapture, time_span
+from stocktally.streaming.dedup_state import judge_stream, keyed_state
 from stocktally.streaming.sink import CounterStore
 
 
-def counter_stream_plan(raw: DataFrame, settings: CounterSettings = DEFAULT) -> DataFrame:
-    """Kept movements and parse rejects of a message stream, tagged by ``kind``."""
+def judged_messages(
+    raw: DataFrame, settings: CounterSettings = DEFAULT, already_kept: DataFrame | None = None
+) -> DataFrame:
+    """Every message of a stream with its fields, ``payload``, parse ``reason`` and dedup ``verdict``.
+
+    Each message is decoded once.  Only movements of the source table are
+    judged; ``already_kept`` is what an earlier run kept of them.
+    """
     classified = cdc.classify_messages(raw, strict=settings.strict, fields=settings.fields)
-    movements = classified.where(F.col("reason").isNull()).select(*cdc.MOVEMENT_COLUMNS, "payload")
-    filtered = cdc.table_filter(movements, settings.source_table)
-    kept = stream_dedup(
-        filtered, settings.dedup_keys, settings.horizon, settings.allowed_lateness, settings.dedup_state_buckets
-    )
-    kept = kept.select(
-        F.when(F.col("too_late"), "reject").otherwise("kept").alias("kind"),
-        *cdc.MOVEMENT_COLUMNS,
-        "payload",
-        F.when(F.col("too_late"), "too_late").alias("reason"),
+    return judge_stream(
+        classified.select(*cdc.MOVEMENT_COLUMNS, "payload", "reason"),
+        settings.dedup_keys,
+        settings.horizon,
+        settings.allowed_lateness,
+        settings.dedup_state_buckets,
+        judged=F.col("reason").isNull() & (F.col("source_table") == settings.source_table),
+        set_aside_late=settings.set_aside_late,
+        already_kept=already_kept,
     )
-    rejects = classified.where(F.col("reason").isNotNull()).select(
-        F.lit("reject").alias("kind"),
-        "seq",
-        "arrival_ts",
-        *[F.lit(None).cast("string").alias(c) for c in ("branch", "sku", "transaction_id", "source_table", "value")],
-        "payload",
-        "reason",
+
+
+def message_outcomes(judged: DataFrame, matched: DataFrame, settings: CounterSettings = DEFAULT) -> DataFrame:
+    """``seq, outcome`` of every judged message; ``matched`` holds the kept ones with their company."""
+    early = F.coalesce("reason", F.when(F.col("verdict").isNull(), "filtered"), "verdict")
+    return (
+        judged.where("verdict is null or verdict <> 'kept'")
+        .select("seq", early.alias("outcome"))
+        .unionByName(matched.select("seq", outcome_column(settings.route0_companies).alias("outcome")))
     )
-    return kept.unionByName(rejects)
 
 
 class CounterStreamJob:
-    """Run the streaming counter job from a folder of message files."""
+    """Run the streaming counter job.
+
+    ``source`` is a streaming DataFrame of messages, or a folder of message
+    files.  ``branches`` supplies the reads of the branch view.  With
+    ``record_outcomes`` the store also keeps what became of each message.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
-        source_folder: str,
-        snapshot_loader: Callable[[], DataFrame],
+        source: DataFrame | str,
+        branches: BranchViewCapture | Callable[[], DataFrame],
         store: CounterStore,
         checkpoint: str,
         settings: CounterSettings = DEFAULT,
@@ -75,10 +88,12 @@ class CounterStreamJob:
         redeliver: bool = False,  # deliver every batch twice (replay check)
         on_batch: Callable[[int, str], None] | None = None,
         trigger: dict | None = None,
+        already_kept: DataFrame | None = None,
+        record_outcomes: bool = False,
     ):
         self.spark = spark
-        self.source_folder = source_folder
-        self.snapshot_loader = snapshot_loader
+        self.source = source
+        self.branches = branches
         self.store = store
         self.checkpoint = checkpoint
         self.settings = settings
@@ -89,8 +104,18 @@ class CounterStreamJob:
         # availableNow drains what is there and stops (backfills, tests); a
         # live job passes e.g. {"processingTime": "1 minute"}.
         self.trigger = trigger or {"availableNow": True}
+        self.already_kept = already_kept
+        self.record_outcomes = record_outcomes
         self.query = None
 
+    def _reads(self, batch: DataFrame) -> DataFrame:
+        if not isinstance(self.branches, BranchViewCapture):
+            return self.branches()
+        span = time_span(batch)
+        if span:
+            self.branches.advance(*span)
+        return self.branches.reads()
+
     def _run_id(self) -> str:
         for q in self.spark.streams.active:
             if q.name == self.name:
@@ -106,19 +131,21 @@ class CounterStreamJob:
             return
         batch = batch.persist()
         try:
-            kept = batch.where(F.col("kind") == "kept")
-            parse_rejects = batch.where(F.col("kind") == "reject").select(*cdc.REJECT_COLUMNS)
+            kept = batch.where("verdict = 'kept'")
+            late = F.when(F.col("verdict") == "too_late", "too_late")
+            rejects = batch.withColumn("reason", F.coalesce("reason", late)).where("reason is not null")
             run = CounterRun.after_dedup(
                 kept.select(*cdc.MOVEMENT_COLUMNS),
-                self.snapshot_loader(),
+                self._reads(batch),
                 self.settings,
-                parse_rejects=parse_rejects,
+                parse_rejects=rejects.select(*cdc.REJECT_COLUMNS),
                 payloads=kept.select("seq", "payload"),
             )
+            outcomes = message_outcomes(batch, run.matched, self.settings) if self.record_outcomes else None
             if self.on_batch:
                 self.on_batch(batch_id, "before_write")
             self.store.apply_batch(
-                run_id, batch_id, key_deltas(run.ledger), run.rejects, run.ledger.select(*LEDGER_COLUMNS)
+                run_id, batch_id, key_deltas(run.ledger), run.rejects, run.ledger.select(*LEDGER_COLUMNS), outcomes
             )
             if self.on_batch:
                 self.on_batch(batch_id, "after_commit")
@@ -131,15 +158,18 @@ class CounterStreamJob:
             self.process(batch, batch_id)
 
     def start(self):
-        raw = stream_messages(self.spark, self.source_folder, self.max_files)
-        plan = counter_stream_plan(raw, self.settings)
-        self.query = (
-            plan.writeStream.queryName(self.name)
-            .foreachBatch(self._each_batch)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**self.trigger)
-            .start()
-        )
+        raw = self.source
+        if isinstance(raw, str):
+            raw = stream_messages(self.spark, raw, self.max_files)
+        with keyed_state(self.spark):
+            self.query = (
+                judged_messages(raw, self.settings, self.already_kept)
+                .writeStream.queryName(self.name)
+                .foreachBatch(self._each_batch)
+                .option("checkpointLocation", self.checkpoint)
+                .trigger(**self.trigger)
+                .start()
+            )
         return self.query
 
     def run(self, timeout: timedelta = timedelta(minutes=30)) -> None:

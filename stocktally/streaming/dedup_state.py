@@ -1,10 +1,10 @@
 """Transaction dedup on a message stream.
 
-``stream_dedup`` is exact for messages in arrival order, whatever the batch
+``judge_stream`` is exact for messages in arrival order, whatever the batch
 boundaries: Spark's state store holds when each key was last kept, and each
 micro-batch's rows meet it in ``(arrival_ts, seq)`` order.  Messages that come
-behind newer ones are judged against the same times, and none is dropped: those
-behind by more than the allowed lateness are marked ``too_late``.
+behind newer ones are judged against the same times, and every row comes out
+with a verdict: none vanishes.  The state can start from what a batch run kept.
 
 ``stream_dedup_watermark`` is Spark's built-in
 ``dropDuplicatesWithinWatermark``: its state is cheaper, and it guarantees only
@@ -13,95 +13,174 @@ that kept rows of a key are at least the horizon apart.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-# Per hash bucket of keys: when each key was kept, and the newest arrival seen.
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("keys", T.ArrayType(T.StringType())),
-        T.StructField("kept_us", T.ArrayType(T.LongType())),
-        T.StructField("newest_us", T.LongType()),
-    ]
-)
+from stocktally.settings import checkpoint_root
 
-_KEY = "_dedup_key"
-_BUCKET = "_dedup_bucket"
+# Names that pandas keeps as they are: no underscore in front.
+_KEY = "dedup_key"
+_BUCKET = "dedup_bucket"
+_TIME = "dedup_us"
+
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, which writes only the keys that a batch changed."""
+    before = spark.conf.get(_PROVIDER)
+    spark.conf.set(_PROVIDER, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PROVIDER, before)
 
 
 def _seconds(d: timedelta) -> str:
     return f"{int(d.total_seconds())} seconds"
 
 
-def _fold(h_us: int, late_us: int, columns: list[str]):
-    """Decide all rows of one bucket in a batch.
+class _Judge(StatefulProcessor):
+    """Decides the rows of one group of keys.
 
-    Times are forgotten once even the latest allowed message lies a horizon
-    behind them, so state does not grow with the stream.
+    Each key has its own entry: the times at which it was kept, as far as a
+    message that is still allowed can lie within a horizon of them.  Entries of
+    keys that stay away are swept out once per horizon.
     """
 
-    def fold(bucket, batches, state):
-        kept_at: dict[str | None, list[int]] = {}
-        newest = None
-        if state.exists:
-            keys, times, newest = state.get
-            for key, time in zip(keys, times):
-                kept_at.setdefault(key, []).append(int(time))
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["_t_us", "seq"], kind="mergesort")
-        oldest = None if newest is None else newest - late_us
-        chosen, late = [], []
-        for i, (key, time) in enumerate(zip(rows[_KEY].tolist(), rows["_t_us"].tolist())):
-            too_late = oldest is not None and time < oldest
-            times = [] if too_late else kept_at.setdefault(key, [])
-            if all(abs(time - earlier) >= h_us for earlier in times):
+    def __init__(self, h_us: int, late_us: int, set_aside: bool, columns: list[str]):
+        self.h_us, self.late_us, self.set_aside, self.columns = h_us, late_us, set_aside, columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.kept = handle.getMapState("kept", "key string", "times array<long>")
+        self.clock = handle.getValueState("clock", "newest long, swept long")
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        for name, times in initialState.groupby(_KEY)[_TIME]:
+            self.kept.updateValue((name,), (sorted(times.tolist()),))
+        newest = int(initialState[_TIME].max())
+        self.clock.update((newest, newest))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(rows), ignore_index=True).sort_values([_TIME, "seq"], kind="mergesort")
+        judged = rows[rows[_KEY].notna()]
+        verdicts = pd.Series(None, rows.index, dtype=object)
+        if len(judged):
+            newest, swept = self.clock.get() if self.clock.exists() else (None, None)
+            oldest = None if newest is None else newest - self.late_us
+            now = max(int(judged[_TIME].iloc[-1]), newest or 0)
+            for name, group in judged.groupby(_KEY, sort=False)[_TIME]:
+                self._judge(name, group, oldest, now, verdicts)
+            if swept is None or now - swept >= self.h_us:
+                self._sweep(now)
+                swept = now
+            self.clock.update((now, swept))
+        yield rows[self.columns].assign(verdict=verdicts)
+
+    def _judge(self, name: str, group: pd.Series, oldest: int | None, now: int, verdicts: pd.Series) -> None:
+        known = self.kept.getValue((name,)) if self.kept.containsKey((name,)) else None
+        times, changed = list(known[0]) if known else [], False
+        for i, time in zip(group.index.tolist(), group.tolist()):
+            if self.set_aside and oldest is not None and time < oldest:
+                verdicts[i] = "too_late"
+            elif all(abs(time - earlier) >= self.h_us for earlier in times):
+                verdicts[i], changed = "kept", True
                 times.append(time)
-                chosen.append(i)
-                late.append(too_late)
-        newest = max(int(rows["_t_us"].iloc[-1]), newest or 0)
-        held = [(k, t) for k, times in kept_at.items() for t in times if t + h_us > newest - late_us]
-        state.update(([k for k, _ in held], [t for _, t in held], newest))
-        yield rows.iloc[chosen][columns].assign(too_late=late)
+            else:
+                verdicts[i] = "duplicate"
+        if changed:
+            self.kept.updateValue((name,), ([t for t in times if self._held(t, now)] or times[-1:],))
+
+    def _held(self, time: int, now: int) -> bool:
+        return time + self.h_us > now - self.late_us
+
+    def _sweep(self, now: int) -> None:
+        gone = [name for name, (times,) in self.kept.iterator() if not any(self._held(t, now) for t in times)]
+        for name in gone:
+            self.kept.removeKey(name)
+
+    def close(self) -> None:
+        pass
 
-    return fold
 
+def _key_column(keys: tuple[str, ...] | list[str]) -> Column:
+    return F.to_json(F.array(*[F.col(c) for c in keys])) if len(keys) > 1 else F.col(keys[0])
 
-def _with_buckets(movements: DataFrame, keys: tuple[str, ...] | list[str], buckets: int) -> DataFrame:
-    key = F.to_json(F.array(*[F.col(c) for c in keys])) if len(keys) > 1 else F.col(keys[0])
-    return movements.withColumn("_t_us", F.unix_micros("arrival_ts")).withColumn(_KEY, key).withColumn(
-        _BUCKET, F.pmod(F.xxhash64(F.col(_KEY)), F.lit(buckets))
+
+def _with_buckets(movements: DataFrame, key: Column, buckets: int, spread: Column | None = None) -> DataFrame:
+    """Rows without a key are dealt out by ``spread``."""
+    dealt = F.coalesce(F.xxhash64(_KEY), spread) if spread is not None else F.xxhash64(_KEY)
+    return (
+        movements.withColumn(_TIME, F.unix_micros("arrival_ts"))
+        .withColumn(_KEY, key)
+        .withColumn(_BUCKET, F.pmod(dealt, F.lit(buckets)))
     )
 
 
-def stream_dedup(
-    movements: DataFrame,
+def judge_stream(
+    rows: DataFrame,
     keys: tuple[str, ...] | list[str] = ("transaction_id",),
     horizon: timedelta = timedelta(hours=10),
     allowed_lateness: timedelta = timedelta(hours=6),
     state_buckets: int = 256,
+    judged: Column | None = None,
+    set_aside_late: bool = True,
+    already_kept: DataFrame | None = None,
 ) -> DataFrame:
-    """Fixed-horizon dedup of a stream of movements, with a ``too_late`` column.
+    """Every row of a stream with a ``verdict``: ``kept``, ``duplicate`` or ``too_late``.
+
+    Rows for which ``judged`` is false pass with a null verdict and use up no
+    key.  ``too_late`` rows lie further behind the newest arrival of their group
+    than allowed, so that some times they would have to be compared with are
+    gone; without ``set_aside_late`` they are compared with those still held.
 
-    Every row is kept, a duplicate (left out), or ``too_late``: further behind
-    the newest arrival of its bucket than allowed, so that the times it would
-    have to be compared with are gone.  Keys are hashed into ``state_buckets``
-    groups, and each touched group's state is rewritten per batch; raise the
-    number with the keys alive within the horizon and the lateness.
+    ``already_kept`` (the key columns and ``arrival_ts``) is what an earlier run
+    kept; it is read once, when the stream starts without a checkpoint.  Start
+    the stream within ``keyed_state``.  Keys are hashed into ``state_buckets``
+    groups; one Python call handles a group's rows of a batch.
     """
+    key = _key_column(keys) if judged is None else F.when(judged, _key_column(keys))
     h_us, late_us = (int(d.total_seconds() * 1_000_000) for d in (horizon, allowed_lateness))
-    schema = T.StructType([*movements.schema.fields, T.StructField("too_late", T.BooleanType())])
-    return (
-        _with_buckets(movements, keys, state_buckets)
-        .groupBy(_BUCKET)
-        .applyInPandasWithState(
-            _fold(h_us, late_us, list(movements.columns)), schema, STATE_SCHEMA, "append", "NoTimeout"
-        )
+    if already_kept is not None:
+        already_kept = _with_buckets(already_kept, _key_column(keys), state_buckets)
+        # Times that no coming message can be compared with need not be handed over.
+        newest = already_kept.agg(F.max(_TIME)).scalar()
+        already_kept = already_kept.where(F.col(_TIME) + h_us > newest - late_us)
+        # The stream's tasks carry this plan along, so it must not name files.
+        checkpoint_root(rows.sparkSession)
+        already_kept = already_kept.select(_BUCKET, _KEY, _TIME).checkpoint().groupBy(_BUCKET)
+    # The key of a row that is not judged stays null, whatever its hash is.
+    bucketed = _with_buckets(rows, key, state_buckets, spread=F.xxhash64("seq"))
+    return bucketed.groupBy(_BUCKET).transformWithStateInPandas(
+        _Judge(h_us, late_us, set_aside_late, list(rows.columns)),
+        T.StructType([*rows.schema.fields, T.StructField("verdict", T.StringType())]),
+        "Append",
+        "None",
+        already_kept,
     )
 
 
+def stream_dedup(
+    movements: DataFrame,
+    keys: tuple[str, ...] | list[str] = ("transaction_id",),
+    horizon: timedelta = timedelta(hours=10),
+    allowed_lateness: timedelta = timedelta(hours=6),
+    state_buckets: int = 256,
+) -> DataFrame:
+    """Fixed-horizon dedup of a stream of movements: duplicates and late rows are left out."""
+    judged = judge_stream(movements, keys, horizon, allowed_lateness, state_buckets)
+    return judged.where("verdict = 'kept'").drop("verdict")
+
+
 def stream_dedup_watermark(
     movements: DataFrame,
     keys: tuple[str, ...] | list[str] = ("transaction_id",),
@@ -116,7 +195,7 @@ def stream_dedup_watermark(
     columns = list(movements.columns)
 
     def earliest(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values(["_t_us", "seq"]).drop_duplicates(_KEY)[columns]
+        return rows.sort_values([_TIME, "seq"]).drop_duplicates(_KEY)[columns]
 
-    first = _with_buckets(movements, keys, buckets).groupBy(_BUCKET).applyInPandas(earliest, movements.schema)
+    first = _with_buckets(movements, _key_column(keys), buckets).groupBy(_BUCKET).applyInPandas(earliest, movements.schema)
     return first.withWatermark("arrival_ts", _seconds(horizon)).dropDuplicatesWithinWatermark(list(keys))

@@ -66,6 +66,8 @@ PARTITION_FIELDS = [
 ]
 OUTPUT_SCHEMA = T.StructType(OUTPUT_FIELDS + PARTITION_FIELDS)
 LEDGER_FIELDS = ["seq", "arrival_ts", "branch", "company", "sku", "transaction_id", "value", "counter_key"]
+# What the dedup kept, counted or not; a later run goes on from it.
+KEPT_FIELDS = ["seq", "arrival_ts", "branch", "sku", "transaction_id"]
 
 
 def _shape(df: DataFrame, kind: str) -> DataFrame:
@@ -74,6 +76,8 @@ def _shape(df: DataFrame, kind: str) -> DataFrame:
     for f in OUTPUT_FIELDS[1:]:
         cols.append(F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
 BASE_SCHEMA = T.StructType(
     [
         T.StructField("counter_key", T.StringType()),
@@ -132,6 +136,8 @@ class CounterStore:
         deltas: DataFrame,
         rejects: DataFrame | None = None,
         ledger: DataFrame | None = None,
+        outcomes: DataFrame | None = None,
+        kept: DataFrame | None = None,
     ) -> bool:
         """Add one batch's ``counter_key, delta, last_arrival`` rows once.
 
@@ -146,6 +152,10 @@ class CounterStore:
             out = out.unionByName(_shape(rejects.select("seq", "payload", "reason"), "reject"))
         if ledger is not None:
             out = out.unionByName(_shape(ledger.select(*LEDGER_FIELDS), "ledger"))
+        if outcomes is not None:
+            out = out.unionByName(_shape(outcomes.select("seq", F.col("outcome").alias("reason")), "outcome"))
+        if kept is not None:
+            out = out.unionByName(_shape(kept.select(*KEPT_FIELDS), "kept"))
         out.write.parquet(f"{self.path}/batches/{part}")
         now = datetime.now(timezone.utc)
         commit = self.spark.createDataFrame([(run, batch, attempt, now)], COMMIT_SCHEMA)
@@ -197,13 +207,18 @@ class CounterStore:
         )
 
     def committed_table(self, kind: str) -> DataFrame | None:
-        """Rows of ``reject`` or ``ledger`` kind from committed attempts only."""
+        """Rows of ``reject``, ``ledger``, ``outcome`` or ``kept`` kind from committed attempts only."""
         rows = _try_read(self.spark, f"{self.path}/batches", OUTPUT_SCHEMA)
         commits = self._committed()
         if rows is None or commits is None:
             return None
         keys = commits.select("run", "batch", "attempt")
-        cols = ["seq", "payload", "reason"] if kind == "reject" else LEDGER_FIELDS
+        cols = {
+            "reject": ["seq", "payload", "reason"],
+            "outcome": ["seq", F.col("reason").alias("outcome")],
+            "kept": KEPT_FIELDS,
+            "ledger": LEDGER_FIELDS,
+        }[kind]
         return (
             rows.where(F.col("kind") == kind)
             .join(F.broadcast(keys), ["run", "batch", "attempt"], "left_semi")
