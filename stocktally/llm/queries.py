@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktally.llm import bpe, decontaminate, exact_dedup, language, near_dedup, personal_data, token_store, toxicity, whitening
+from stocktally.llm import bpe, decontaminate, exact_dedup, language, near_dedup, personal_data, repeats, token_store, toxicity, whitening
 from stocktally.llm.url_filter import Rule, judge_urls
 from stocktally.settings import scratch_path
 
@@ -123,3 +123,12 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
             "whitened", F.get(explained, "i").alias("explained"), F.lit(fitted.identity_error).alias("identity_error"),
         )
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones hold."""
+    left = repeats.remove_repeats(_documents(spark, folder))
+    return left.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
