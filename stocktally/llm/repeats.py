@@ -285,16 +285,19 @@ _CLEANED = "id long, n_bytes long, removed array<struct<start: long, end: long>>
 def _clean(stored: pa.Table, answers: pa.Table) -> pa.Table:
     """Remove the windows of a block that an earlier document holds."""
     out: dict[str, list] = {"id": [], "n_bytes": [], "removed": [], "kept": []}
+    rows = answers.to_pylist()
+    keys = np.concatenate([np.zeros(0, np.uint64), *(_unpack(row["keys"]) for row in rows)])
+    holders = np.concatenate([np.zeros(0, np.int64), *(_unpack(row["holders"], np.int64) for row in rows)])
+    order = np.argsort(keys)
     for row in stored.to_pylist():
         block = _Block(row)
         pieces, text = block.pieces, np.frombuffer(block.text, np.uint8)
         change = np.zeros(len(text) + 1, np.int32)
-        for answer in answers.to_pylist():
-            keys, holders = _unpack(answer["keys"]), _unpack(answer["holders"], np.int64)
-            order = np.argsort(keys)
+        if len(keys):
             place = order[np.minimum(np.searchsorted(keys, pieces.keys, sorter=order), len(keys) - 1)]
             mine = np.flatnonzero(keys[place] == pieces.keys)
             place, counts = place[mine], pieces.counts[mine]
+            # The answers follow the keys, one number for each window.
             lengths = np.zeros(len(keys), np.int64)
             lengths[place] = counts
             found = holders[_ranges((np.cumsum(lengths) - lengths)[place], counts)]
