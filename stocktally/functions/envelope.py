@@ -10,8 +10,8 @@ from ``after`` (and, for reports, from ``before``) as text:
 * ``true``/``false`` give those words;
 * objects and arrays give their JSON text.
 
-Spark's JSON reader renders a field declared ``string`` exactly this way, so
-the rules are expressed by the schema alone and stay inside the JVM.
+Spark's JSON reader renders a field declared ``string`` this way, except that it
+writes large and small decimals with an exponent; ``number_text`` spells them out.
 """
 
 from __future__ import annotations
@@ -103,9 +103,35 @@ def bigint_text(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def epoch_ms_text(text: Column) -> Column:
-    """A bigint from a number or digit string (``ts_ms`` fields), else null."""
-    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+# How the JSON reader writes decimals from 10^7 up and below 10^-3.
+_WITH_EXPONENT = r"\A(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z"
+
+
+def _is_string(text: Column, document: Column) -> Column:
+    """Whether the document spells ``text`` as a JSON string."""
+    return F.contains(document, F.concat(F.lit('"'), text, F.lit('"')))
+
+
+def number_text(text: Column, document: Column) -> Column:
+    """A field's text with numbers in decimal form; strings of the document stay as they are."""
+    part = [F.regexp_extract(text, _WITH_EXPONENT, group) for group in range(5)]
+    digits = F.concat(part[2], F.regexp_replace(part[3], "0+$", ""))
+    point = part[4].cast("int") + 1
+    padded = F.rpad(digits, F.greatest(point, F.length(digits)), F.lit("0"))
+    rest = F.substring(padded, point + 1, F.length(padded))
+    spelled = F.when(
+        point > 0, F.concat(F.substring(padded, F.lit(1), point), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    ).otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+    return F.when(text.rlike(_WITH_EXPONENT) & ~_is_string(text, document), F.concat(part[1], spelled)).otherwise(text)
+
+
+def epoch_ms_text(text: Column, document: Column) -> Column:
+    """A bigint from a whole number in any spelling or a digit string (``ts_ms`` fields), else null."""
+    spelled = number_text(text, document)
+    whole = spelled.rlike(r"\A-?[0-9]+\.0\z") & ~_is_string(text, document)
+    return F.when(spelled.rlike(r"\A-?[0-9]+\z"), spelled.try_cast("bigint")).when(
+        whole, F.substring_index(spelled, ".", 1).try_cast("bigint")
+    )
 
 
 def epoch_ms(ts: Column) -> Column:

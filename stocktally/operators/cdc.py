@@ -19,6 +19,7 @@ from stocktally.functions.envelope import (
     ROW_SCHEMA,
     JSON_OPTIONS,
     epoch_ms_text,
+    number_text,
     parse_envelope,
 )
 from stocktally.settings import ENVELOPE_KEYS
@@ -89,7 +90,8 @@ def classify_messages(
         )
     else:
         unknown = F.lit(False)
-    row_cols = [F.col(f"env.after.`{src}`").alias(dst) for src, dst in fields]
+    payload = F.col("payload")
+    row_cols = [number_text(F.col(f"env.after.`{src}`"), payload).alias(dst) for src, dst in fields]
     missing = (
         F.col("env.after").isNull()
         | F.col("env.source").isNull()
@@ -108,8 +110,8 @@ def classify_messages(
         "payload",
         reason.alias("reason"),
         F.col("env.op").alias("op"),
-        epoch_ms_text(F.col("env.ts_ms")).alias("ts_ms"),
-        epoch_ms_text(F.col("env.source.ts_ms")).alias("source_ts_ms"),
+        epoch_ms_text(F.col("env.ts_ms"), payload).alias("ts_ms"),
+        epoch_ms_text(F.col("env.source.ts_ms"), payload).alias("source_ts_ms"),
         F.col("env.source.table").alias("source_table"),
         *row_cols,
     ]
@@ -158,4 +160,4 @@ def before_fields(before_text: str = "before_text") -> list:
         ROW_SCHEMA,
         JSON_OPTIONS,
     )
-    return [parsed[src].alias(dst) for src, dst in ROW_FIELDS]
+    return [number_text(parsed[src], F.col(before_text)).alias(dst) for src, dst in ROW_FIELDS]

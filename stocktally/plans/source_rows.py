@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.functions.envelope import JSON_OPTIONS, ROW_FIELDS, row_schema
+from stocktally.functions.envelope import JSON_OPTIONS, ROW_FIELDS, number_text, row_schema
 from stocktally.functions.totals import as_bigint, wide
 from stocktally.operators.cdc import classify_messages, table_filter
 from stocktally.plans.backfill import CounterRun
@@ -41,7 +41,8 @@ def detail_rows(messages: DataFrame, table: str = "TRANSACTION_DETAIL", with_arr
     changes = first.select("*", before.alias("old")).select(
         "op", "source_ts_ms", "ts_ms", "arrival_ts", "seq",
         F.struct(*names).alias("new"),
-        F.struct(*[F.col(f"old.{source}").alias(name) for source, name in _FIELDS]).alias("old"),
+        F.struct(*[number_text(F.col(f"old.{source}"), F.col("before_text")).alias(name) for source, name in _FIELDS])
+        .alias("old"),
     )
 
     def whole(side: str):
