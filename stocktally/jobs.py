@@ -20,6 +20,7 @@ from stocktally.plans import reports
 from stocktally.plans.backfill import CounterRun
 from stocktally.plans.forecast import daily_movement_forecast as forecast_daily
 from stocktally.plans.outliers import movement_outliers
+from stocktally.plans.replay import apply_replay, replay_rejects
 from stocktally.plans.source_rows import counters_against_rows, detail_rows
 from stocktally.plans.state_size import ids_held_by_hour
 from stocktally.plans.store import (
@@ -36,6 +37,7 @@ from stocktally.sources import (
     read_messages,
     table_path,
 )
+from stocktally.streaming.sink import CounterStore
 
 SPAN_START = datetime(2026, 11, 2, tzinfo=timezone.utc)
 
@@ -311,6 +313,16 @@ def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return write_rejects(run.rejects, scratch_path(spark, "rejects"))
 
 
+def reject_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge quarantined messages again with the mended parser and branch view, and count what is recovered."""
+    run = counter_run(spark, folder)
+    replayed = stage(replay_rejects(run), "replayed")
+    store = CounterStore(spark, scratch_path(spark, "replayed-store"))
+    store.initialise(run.counters)
+    apply_replay(store, replayed)
+    return replayed.select("seq", "outcome", "counter_key", "delta")
+
+
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rejects per reason and arrival hour."""
     run = counter_run(spark, folder)
