@@ -221,7 +221,7 @@ class CounterStore:
         }[kind]
         return (
             rows.where(F.col("kind") == kind)
-            .join(F.broadcast(keys), ["run", "batch", "attempt"], "left_semi")
+            .join(keys, ["run", "batch", "attempt"], "left_semi")
             .select(*cols)
         )
 
@@ -232,23 +232,28 @@ class CounterStore:
         return _try_read(self.spark, f"{self.path}/commits", schema)
 
     def _pending(self, folded: dict, upto: dict | None = None) -> DataFrame | None:
+        """Deltas of committed batches that the base does not hold; only their files are read."""
         commits = self._committed()
-        deltas = _try_read(self.spark, f"{self.path}/batches", OUTPUT_SCHEMA)
-        if commits is None or deltas is None:
+        if commits is None:
             return None
-        deltas = deltas.where(F.col("kind") == "delta")
-        done = F.lit(-1).cast("long")
-        for run, batch in folded.items():
-            done = F.when(F.col("run") == F.lit(run), F.lit(batch)).otherwise(done)
-        live = commits.select("run", "batch", "attempt").where(F.col("batch") > done)
-        if upto is not None:
+
+        def batch_of(runs: dict) -> F.Column:
             last = F.lit(-1).cast("long")
-            for run, batch in upto.items():
+            for run, batch in runs.items():
                 last = F.when(F.col("run") == F.lit(run), F.lit(batch)).otherwise(last)
-            live = live.where(F.col("batch") <= last)
-        # One row per committed batch: small, and bounded by the batches
-        # since the last compaction.
-        return deltas.join(F.broadcast(live), ["run", "batch", "attempt"], "left_semi")
+            return last
+
+        live = commits.where(F.col("batch") > batch_of(folded))
+        if upto is not None:
+            live = live.where(F.col("batch") <= batch_of(upto))
+        # One row for each batch since the last compaction.
+        paths = [
+            f"{self.path}/batches/run={r.run}/batch={r.batch}/attempt={r.attempt}"
+            for r in live.select("run", "batch", "attempt").collect()
+        ]
+        if not paths:
+            return None
+        return self.spark.read.schema(T.StructType(OUTPUT_FIELDS)).parquet(*paths).where(F.col("kind") == "delta")
 
     def _base_versions(self) -> list:
         """The fold log: one small row per compaction."""

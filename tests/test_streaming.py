@@ -120,6 +120,11 @@ def test_store_compaction_keeps_totals_and_skips_replays(spark):
     assert {r.counter_key: r.total for r in store.totals().collect()} == expected
     store.compact()
     assert {r.counter_key: r.total for r in store.totals().collect()} == expected
+    # Folded batches have left the read path.
+    assert all("/base/" in file for file in store.totals().inputFiles())
+    assert store.apply_batch("r2", 1, deltas([("c", 1)]))
+    assert {"/batches/run=r2/batch=1/" in file for file in store.totals().inputFiles()} == {True, False}
+    assert not any("run=r1" in file for file in store.totals().inputFiles())
 
 
 def test_windowed_stream_aggregates_equal_table_forms(spark):
