@@ -11,21 +11,25 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from math import log2
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktally.llm.sampling import per_label
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 MAX_TOKENS = 5
 # Documents with a digit or an at sign that training reads, and the longest of them.
 TRAINING_TEXTS = 1_500
 TRAINING_CHARS = 20_000
+TRAINING_TOKENS = 30
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]")
@@ -34,6 +38,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TELLING = re.compile(r"[0-9@]")
+# What marks a token that can belong to personal data: a digit, an at sign, or a telling name before it.
+_WORTH = re.compile(r"""[0-9@]|password=|(?:(?<=token = )|(?<=secret = )|(?<=api_key = ))\"""")
 _TOKEN = re.compile(r"\S+")
 # Credentials to learn from: key ids with a fixed prefix, and long random values after a telling name.
 _SECRETS = re.compile(
@@ -92,16 +98,13 @@ def _apart(spans: list[Span], known: list[Span]) -> list[Span]:
 
 
 def _regions(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Token spans around each token with a digit or an at sign, two tokens of context included.
-
-    Other tokens cannot be personal data of these kinds, so nothing is lost.
-    """
+    """Token spans around each token that can belong to personal data, two tokens of context included."""
     region: list[tuple[int, int]] = []
     recent: list[tuple[int, int]] = []
     quiet = 0
     for match in _TOKEN.finditer(text):
         span = match.span()
-        if _TELLING.search(text, *span):
+        if _WORTH.search(text, *span):
             region += recent
             region.append(span)
             recent, quiet = [], 0
@@ -158,6 +161,19 @@ def _span_features(text: str, tokens: list[tuple[int, int]], i: int, j: int) ->
     ]
 
 
+def _segments(text: str, tokens: list[tuple[int, int]]) -> list[list[tuple[int, range]]]:
+    """For each end, the starts of possible segments and the labels that each may have.
+
+    A span starts and ends at tokens that can belong to it; plain text goes token by token.
+    """
+    worth = [_WORTH.search(text, *token) is not None for token in tokens]
+    out: list[list[tuple[int, range]]] = [[]]
+    for j in range(1, len(tokens) + 1):
+        ends = [(i, range(1, len(KINDS) + 1)) for i in range(max(0, j - MAX_TOKENS), j - 1) if worth[i] and worth[j - 1]]
+        out.append([*ends, (j - 1, range(len(KINDS) + 1 if worth[j - 1] else 1))])
+    return out
+
+
 @dataclass
 class SpanField:
     """Weights of each feature for plain text and for each kind, and of neighbouring kinds."""
@@ -168,16 +184,12 @@ class SpanField:
     def best(self, text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
         """The best split of a region into ``(first, past last, label)``; label 0 is plain text."""
         labels = range(len(KINDS) + 1)
-        telling = [_TELLING.search(text, *token) is not None for token in tokens]
         scores = [[0.0] + [-1e9] * len(KINDS)]
         back: list[list[tuple[int, int]]] = [[(0, 0)] * len(labels)]
+        segments = _segments(text, tokens)
         for j in range(1, len(tokens) + 1):
             row, came = [-1e18] * len(labels), [(0, 0)] * len(labels)
-            for i in range(max(0, j - MAX_TOKENS), j):
-                # A span starts and ends at tokens that can belong to it; plain text goes token by token.
-                kinds = labels if j - i == 1 and telling[i] else labels[:1] if j - i == 1 else labels[1:]
-                if j - i > 1 and not (telling[i] and telling[j - 1]):
-                    continue
+            for i, kinds in segments[j]:
                 values = [0.0] * len(labels)
                 for feature in _span_features(text, tokens, i, j):
                     for label, weight in enumerate(self.weights.get(feature, ())):
@@ -225,55 +237,126 @@ def _known_split(text: str, tokens: list[tuple[int, int]], known: list[Span]) ->
 
 
 def _variants(text: str, known: list[Span]) -> Iterator[tuple[str, list[Span]]]:
-    """The text itself, and a copy whose phone numbers lack the plus sign and country code."""
-    yield text, known
-    phones = [s for s in known if s[2] == "phone"]
-    if phones:
-        start, end, _ = phones[0]
-        short = re.sub(r"^\+[0-9]+[ .-]", "", text[start:end])
-        around = text[max(0, start - 40) : start], text[end : end + 40]
-        if short != text[start:end] and not _TELLING.search("".join(around)):
-            yield around[0] + short + around[1], [(len(around[0]), len(around[0]) + len(short), "phone")]
-
+    """The text itself, and short copies in which a span looks as the patterns do not expect it.
 
-def train_field(texts: list[str], rounds: int = 4) -> SpanField:
-    """Averaged structured perceptron on what the patterns and known credentials mark."""
+    The first phone number loses its plus sign and country code, the first
+    credential its digits.
+    """
+    yield text, known
+    for kind, digits, instead in (("phone", r"^\+[0-9]+[ .-]", ""), ("secret", "[0-9]", "e")):
+        span = next((s for s in known if s[2] == kind), None)
+        if span:
+            start, end, _ = span
+            changed = re.sub(digits, instead, text[start:end])
+            around = text[max(0, start - 40) : start], text[end : end + 40]
+            if changed != text[start:end] and not _TELLING.search("".join(around)):
+                yield around[0] + changed + around[1], [(len(around[0]), len(around[0]) + len(changed), kind)]
+
+
+class _Lattices:
+    """The possible segments of many regions side by side, for the likelihood of their known splits."""
+
+    def __init__(self, examples: list[tuple[str, list[tuple[int, int]], list[tuple[int, int, int]]]]):
+        self.labels = len(KINDS) + 1
+        self.lengths = np.array([len(tokens) for _, tokens, _ in examples])
+        self.names: dict[str, int] = {}
+        places, features, allowed, wanted = [], [], [], []
+        self.known_follows = np.zeros((self.labels, self.labels))
+        for n, (text, tokens, split) in enumerate(examples):
+            known, earlier = {(i, j): label for i, j, label in split}, 0
+            for _, _, label in split:
+                self.known_follows[earlier, label] += 1
+                earlier = label
+            for j, ends in enumerate(_segments(text, tokens)):
+                for i, kinds in ends:
+                    places.append((n, j, j - i - 1))
+                    found = _span_features(text, tokens, i, j)
+                    features.append([self.names.setdefault(name, len(self.names)) for name in found])
+                    allowed.append([0.0 if label in kinds else -1e9 for label in range(self.labels)])
+                    wanted.append([float(known.get((i, j)) == label) for label in range(self.labels)])
+        self.places, self.features = tuple(np.array(places).T), np.array(features)
+        self.allowed, self.wanted = np.array(allowed), np.array(wanted)
+
+    def _count(self, shares: np.ndarray) -> np.ndarray:
+        """How often each feature occurs with each label."""
+        flat = self.features.ravel()
+        each = np.repeat(shares, self.features.shape[1], axis=0)
+        return np.stack([np.bincount(flat, column, len(self.names)) for column in each.T], axis=1)
+
+    def gradient(self, weights: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slope of the log-likelihood: what the known splits hold less what the model expects."""
+        rows, steps = len(self.lengths), int(self.lengths.max())
+        scores = np.full((rows, steps + 1, MAX_TOKENS, self.labels), -1e9)
+        scores[self.places] = weights[self.features].sum(axis=1) + self.allowed
+        # ahead[:, i]: all ways to position i, by the label of the segment that starts there.
+        ends, ahead = np.full((2, rows, steps + 1, self.labels), -1e9)
+        ends[:, 0, 0] = 0
+        for j in range(steps + 1):
+            if j:
+                reach = min(j, MAX_TOKENS)
+                ends[:, j] = _log_sum(ahead[:, j - reach : j][:, ::-1] + scores[:, j, :reach], 1)
+            ahead[:, j] = _log_sum(ends[:, j, :, None] + follows, 1)
+        total = _log_sum(ends[np.arange(rows), self.lengths], 1)
+        # rest[:, j]: all ways from position j on, by the label of the segment that ends there.
+        rest = np.full((rows, steps + 1, self.labels), -1e9)
+        expected_follows = np.zeros_like(follows)
+        for i in reversed(range(steps + 1)):
+            reach = min(steps - i, MAX_TOKENS)
+            if reach:
+                d = np.arange(reach)
+                starts = _log_sum(scores[:, i + 1 + d, d] + rest[:, i + 1 + d], 1)
+                rest[:, i] = _log_sum(follows + starts[:, None], 2)
+                pairs = ends[:, i, :, None] + follows + starts[:, None] - total[:, None, None]
+                expected_follows += np.exp(np.minimum(pairs, 0)).sum(axis=0)
+            rest[self.lengths == i, i] = 0
+        n, j, d = self.places
+        shares = np.exp(np.minimum(ahead[n, j - d - 1] + scores[self.places] + rest[n, j] - total[n, None], 0))
+        return self._count(self.wanted - shares), self.known_follows - expected_follows
+
+
+def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
+    most = values.max(axis=axis, keepdims=True)
+    return np.squeeze(most, axis) + np.log(np.exp(values - most).sum(axis=axis))
+
+
+def train_field(texts: list[str], steps: int = 80, rate: float = 0.15, shrink: float = 0.05) -> SpanField:
+    """Fit the field by the conditional likelihood of what the patterns and known credentials mark.
+
+    Forward and backward sums over all splits give the exact slope; ``steps`` of
+    Adam follow it, and ``shrink`` pulls weights towards 0.
+    """
     size = len(KINDS) + 1
     examples = []
     for text in texts:
         known = pattern_spans(text) + [(*m.span(), "secret") for m in _SECRETS.finditer(text)]
         for variant, spans in _variants(text, sorted(known, key=_order)):
-            examples += [(variant, tokens, _known_split(variant, tokens, spans)) for tokens in _regions(variant)]
-    weights: dict[str, list[float]] = defaultdict(lambda: [0.0] * size)
-    totals: dict[str, list[float]] = defaultdict(lambda: [0.0] * size)
-    field = SpanField(weights, [[0.0] * size for _ in range(size)])
-    follow_totals = [[0.0] * size for _ in range(size)]
-    step = 1
-    for _ in range(rounds):
-        for text, tokens, wanted in examples:
-            found = field.best(text, tokens)
-            if found != wanted:
-                for split, change in ((wanted, 1.0), (found, -1.0)):
-                    earlier = 0
-                    for i, j, label in split:
-                        for feature in _span_features(text, tokens, i, j):
-                            weights[feature][label] += change
-                            totals[feature][label] += change * step
-                        field.follows[earlier][label] += change
-                        follow_totals[earlier][label] += change * step
-                        earlier = label
-            step += 1
-    averaged = {f: [w - t / step for w, t in zip(weights[f], totals[f])] for f in list(weights)}
-    follows = [[w - t / step for w, t in zip(*rows)] for rows in zip(field.follows, follow_totals)]
-    return SpanField(averaged, follows)
+            for tokens in _regions(variant):
+                # Long regions are cut up, so that all take few steps.
+                for at in range(0, len(tokens), TRAINING_TOKENS):
+                    part = tokens[at : at + TRAINING_TOKENS]
+                    examples.append((variant, part, _known_split(variant, part, spans)))
+    if not examples:
+        return SpanField({}, [[0.0] * size for _ in range(size)])
+    lattices = _Lattices(examples)
+    values = [np.zeros((len(lattices.names), size)), np.zeros((size, size))]
+    slopes, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
+    for step in range(1, steps + 1):
+        for k, slope in enumerate(lattices.gradient(*values)):
+            slope = slope - shrink * values[k]
+            slopes[k] = 0.9 * slopes[k] + 0.1 * slope
+            squares[k] = 0.99 * squares[k] + 0.01 * slope**2
+            mean, spread = slopes[k] / (1 - 0.9**step), squares[k] / (1 - 0.99**step)
+            values[k] = values[k] + rate * mean / (np.sqrt(spread) + 1e-8)
+    weights, follows = (v.tolist() for v in values)
+    return SpanField({name: weights[i] for name, i in lattices.names.items()}, follows)
 
 
 def learn_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> SpanField:
-    """Train on a bounded sample of the texts that hold a digit or an at sign."""
+    """Train on about ``TRAINING_TEXTS`` of the texts that hold a digit or an at sign, chosen by a hash of their ids."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     telling = texts.where(f"length(text) <= {TRAINING_CHARS} and text rlike '[0-9@]'")
-    chosen = telling.orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS)
-    return train_field([row.text for row in chosen.collect()])
+    chosen, _ = per_label(telling.withColumn("label", F.lit(1)), "id", "label", TRAINING_TEXTS)
+    return train_field([row.text for row in chosen.orderBy("id", "text").collect()])
 
 
 def find_personal_data(
@@ -293,7 +376,7 @@ def find_personal_data(
             base, spans = [], []
             for text in batch.column(1).to_pylist():
                 known = more = []
-                if text and _TELLING.search(text):
+                if text and _WORTH.search(text):
                     known = pattern_spans(text)
                     more = _apart(field.spans(text), known)
                 for out, found in ((base, known), (spans, sorted(known + more, key=_order))):
