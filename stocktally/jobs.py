@@ -454,7 +454,7 @@ def counter_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The counter store after adding the span's movements, written as a table."""
     run = counter_run(spark, folder)
     return merge_into_store(
-        _store(spark, folder), reports.key_deltas(run.ledger), scratch_path(spark, "store")
+        _store(spark, folder), reports.key_deltas(run.ledger), scratch_path(spark, "store"), "backfill"
     )
 
 

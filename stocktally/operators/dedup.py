@@ -17,15 +17,16 @@ without a bound:
 2. Keys with at most ``heavy_key_rows`` rows are folded inside the JVM
    (``collect_list``, ``array_sort``, ``aggregate``); only kept rows are
    appended, so the fold is linear.
-3. Keys with more rows (placeholder ids shared by many rows) are walked over
-   time buckets one horizon wide.  A bucket holds at most one kept row per
-   key, and which row it is depends only on the previous bucket's kept row,
-   so each step is a join with that small frontier plus a ``min``
-   aggregate -- fully distributed, however many rows the key holds.
+3. Keys with more rows (placeholder ids shared by many rows) are never
+   gathered.  Every time of such a key points to the next time that would be
+   kept after it; joining these pointers with themselves doubles their reach,
+   so all kept rows are found in a logarithmic number of joins over rows that
+   are spread by key *and* time.
 
 ``dedup_outcomes`` labels every row with the kept row that decides it, using
-the same bucket property: the deciding kept row lies in the row's bucket or
-the one before, so the lookup is an equi-join that matches at most two rows.
+time buckets one horizon wide: each holds at most one kept row per key, and
+the deciding one lies in the row's bucket or the one before, so the lookup is
+an equi-join that matches at most two rows.
 """
 
 from __future__ import annotations
@@ -33,10 +34,10 @@ from __future__ import annotations
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktally.settings import scratch_path, stage
+from stocktally.settings import stage
 
 _T = "_t_us"
 _B = "_bucket"
@@ -98,47 +99,55 @@ def _summary(rows: DataFrame, keys: list[str], h_us: int) -> DataFrame:
     )
 
 
-def _walk_heavy(rows: DataFrame, keys: list[str], cols: list[str], h_us: int) -> DataFrame:
-    """Kept rows of heavy keys, one time bucket at a time.
+def _next_times(times: DataFrame, keys: list[str], h_us: int) -> DataFrame:
+    """``keys, _t_us, _next``: the key's first time at least one horizon later, where there is one."""
+    points = times.select(*keys, F.col(_T).alias("_at"), F.col(_T).alias("_target"), F.lit(None).cast("long").alias("_from"))
+    points = points.unionByName(
+        times.select(*keys, (F.col(_T) + F.lit(h_us)).alias("_at"), F.lit(None).cast("long").alias("_target"), F.col(_T).alias("_from"))
+    ).withColumn("_minute", F.floor(F.col("_at") / F.lit(60_000_000)))
+    # Look ahead inside the minute first, then to the next minute that holds a row.
+    backwards = Window.partitionBy(*keys, "_minute").orderBy(F.col("_at").desc())
+    inside = points.withColumn("_inside", F.min("_target").over(backwards.rangeBetween(Window.unboundedPreceding, 0)))
+    minutes = points.groupBy(*keys, "_minute").agg(F.min("_target").alias("_first"))
+    later = Window.partitionBy(*keys).orderBy(F.col("_minute").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.select(*keys, "_minute", F.min("_first").over(later).alias("_later"))
+    return (
+        inside.where(F.col("_from").isNotNull())
+        .join(minutes, [*keys, "_minute"])
+        .select(*keys, F.col("_from").alias(_T), F.coalesce("_inside", "_later").alias("_next"))
+        .where(F.col("_next").isNotNull())
+    )
+
+
+def _kept_of_heavy(rows: DataFrame, keys: list[str], cols: list[str], h_us: int) -> DataFrame:
+    """Kept rows of heavy keys, whose rows are given with ``_t_us``.
 
-    ``rows`` holds every row of the heavy keys with ``_t_us`` and ``_bucket``.
-    They are written once, partitioned by bucket, so each step reads one
-    bucket.  The frontier (kept row per key in the previous bucket) is
-    written per step as well, which cuts the lineage between steps.
+    ``reached`` holds the first 2^n kept times of each key and ``jumps`` leads
+    from each time over 2^n kept ones, so each step doubles both.
     """
-    spark = rows.sparkSession
-    base = scratch_path(spark, "dedup-heavy")
-    rows_path = f"{base}/rows"
-    kept_path = f"{base}/kept"
-    rows.write.partitionBy(_B).parquet(rows_path)
-    staged = spark.read.parquet(rows_path)
-    # Buckets holding heavy-key rows: at most one per horizon of the span.
-    buckets = [r[0] for r in staged.select(_B).distinct().orderBy(_B).collect()]
-    if not buckets:
-        return rows.limit(0).select(*cols)
-    schema_cols = [F.col(c) for c in cols if c not in (_T, "seq") and c not in keys]
-    previous = None
-    for b in buckets:
-        bucket_rows = staged.where(F.col(_B) == F.lit(b))
-        if previous == b - 1:
-            # Only a row kept in the bucket just before can still suppress rows here.
-            frontier = (
-                spark.read.parquet(kept_path)
-                .where(F.col(_B) == F.lit(previous))
-                .select(*keys, F.col(_T).alias("_prev_t"))
-            )
-            bucket_rows = bucket_rows.join(frontier, keys, "left").where(
-                F.col("_prev_t").isNull() | (F.col(_T) >= F.col("_prev_t") + F.lit(h_us))
-            )
-        kept = (
-            bucket_rows.groupBy(*keys)
-            .agg(F.min(F.struct(F.col(_T), F.col("seq"), *schema_cols)).alias("_k"))
-            .select(*keys, "_k.*")
-            .withColumn(_B, F.lit(b).cast("long"))
+    times = stage(rows.select(*keys, _T).distinct(), "dedup-heavy-times")
+    reached = stage(times.groupBy(*keys).agg(F.min(_T).alias(_T)), "dedup-heavy-kept")
+    jumps = stage(_next_times(times, keys, h_us), "dedup-heavy-jumps")
+    while True:
+        more = stage(
+            reached.join(jumps, [*keys, _T]).select(*keys, F.col("_next").alias(_T)), "dedup-heavy-kept"
         )
-        kept.write.mode("append").partitionBy(_B).parquet(kept_path)
-        previous = b
-    return spark.read.parquet(kept_path).select(*cols)
+        if more.isEmpty():
+            break
+        reached = reached.unionByName(more)
+        onward = jumps.select(*keys, F.col(_T).alias("_next"), F.col("_next").alias("_after"))
+        jumps = stage(
+            jumps.join(onward, [*keys, "_next"]).select(*keys, _T, F.col("_after").alias("_next")),
+            "dedup-heavy-jumps",
+        )
+    others = [F.col(c) for c in cols if c != "seq" and c not in keys]
+    return (
+        rows.join(reached, [*keys, _T], "left_semi")
+        .groupBy(*keys, _T)
+        .agg(F.min(F.struct("seq", *others)).alias("_kept"))
+        .select(*keys, "_kept.*")
+        .select(*cols)
+    )
 
 
 def _jvm_fold(multi: DataFrame, keys: list[str], cols: list[str], h_us: int) -> DataFrame:
@@ -186,7 +195,7 @@ def txn_dedup(
     out_cols = movements.columns
     rows = _with_time(movements, h_us)
     summary = _summary(rows, keys, h_us)
-    walked = None
+    hot = None
     if max_key_rows is None or max_key_rows > heavy_key_rows:
         # Staged once (one row per key): it finds the heavy keys and feeds the
         # join below without a second aggregation pass.
@@ -196,8 +205,8 @@ def txn_dedup(
         if n_heavy:
             if n_heavy <= BROADCAST_KEYS:
                 heavy = F.broadcast(heavy)
-            heavy_rows = rows.join(heavy, keys, "left_semi").select(*out_cols, _T, _B)
-            walked = _walk_heavy(heavy_rows, keys, out_cols + [_T], h_us).select(*out_cols)
+            heavy_rows = rows.join(heavy, keys, "left_semi").select(*out_cols, _T)
+            hot = _kept_of_heavy(heavy_rows, keys, out_cols, h_us)
             # Heavy keys leave before the shuffle by key, so none lands in one task.
             rows = rows.join(heavy, keys, "left_anti")
     # A key within one horizon sends only its first row into the fold.
@@ -205,7 +214,7 @@ def txn_dedup(
         ~F.col("_single") | (F.col("seq") == F.col("_first_seq"))
     )
     kept = _jvm_fold(open_rows, keys, out_cols, h_us)
-    return kept.unionByName(walked) if walked is not None else kept
+    return kept.unionByName(hot) if hot is not None else kept
 
 
 def dedup_outcomes(

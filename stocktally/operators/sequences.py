@@ -49,45 +49,31 @@ def running_sum(
     return rows.drop(_BUCKET, *[f"_in{i}" for i in range(len(values))], *[f"_off{i}" for i in range(len(values))])
 
 
-def sessions(
-    rows: DataFrame,
-    key: str,
-    gap_us: int,
-    time_col: str = "arrival_ts",
-    tie: str = "seq",
-    unit: str = "minute",
-) -> DataFrame:
+def sessions(rows: DataFrame, key: str, gap_us: int, time_col: str = "arrival_ts") -> DataFrame:
     """Sessions per key: a new one starts when a row arrives more than the gap
     after the previous row (exactly the gap stays in the session).
 
+    Rows in one stretch of time as long as the gap always share a session, so
+    each stretch is first reduced to its ends and its number of rows; only
+    these are put in order.
+
     Returns ``key, session_start, session_end, movements``.
     """
-    t = F.unix_micros(F.col(time_col))
-    rows = rows.select(key, time_col, tie).withColumn("_t", t).withColumn(_BUCKET, F.date_trunc(unit, F.col(time_col)))
-    w_bucket = Window.partitionBy(key, _BUCKET).orderBy("_t", tie)
-    rows = rows.withColumn("_prev", F.lag("_t").over(w_bucket))
-    # Last arrival of the key in its previous active bucket, for each bucket's first row.
-    buckets = rows.groupBy(key, _BUCKET).agg(F.max("_t").alias("_bucket_last"))
-    w_buckets = Window.partitionBy(key).orderBy(_BUCKET)
-    buckets = buckets.select(key, _BUCKET, F.lag("_bucket_last").over(w_buckets).alias("_prev_bucket_last"))
-    rows = rows.join(buckets, [key, _BUCKET], "inner").withColumn(
-        "_prev", F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
+    stretch = F.floor(F.unix_micros(F.col(time_col)) / F.lit(max(gap_us, 1)))
+    stretches = rows.groupBy(key, stretch.alias(_BUCKET)).agg(
+        F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), F.count(F.lit(1)).alias("_rows")
     )
-    rows = rows.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > F.lit(gap_us)), F.col("_t"))
-    )
-    # Session of a row = latest start at or before it: a running max inside the
-    # bucket, else the latest start of the key's earlier buckets.
-    upto = Window.partitionBy(key, _BUCKET).orderBy("_t", tie).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_sess_in_bucket", F.max("_start").over(upto))
-    starts = rows.groupBy(key, _BUCKET).agg(F.max("_start").alias("_bucket_start"))
-    before = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select(key, _BUCKET, F.max("_bucket_start").over(before).alias("_carry"))
-    rows = rows.join(starts, [key, _BUCKET], "inner").withColumn(
-        "_sess", F.coalesce(F.col("_sess_in_bucket"), F.col("_carry"))
+    in_order = Window.partitionBy(key).orderBy(_BUCKET)
+    before = F.lag("_last").over(in_order)
+    idle = F.unix_micros("_first") - F.unix_micros(before)
+    starts = stretches.withColumn("_start", F.when(before.isNull() | (idle > F.lit(gap_us)), F.col("_first")))
+    return (
+        starts.withColumn("_session", F.max("_start").over(in_order))
+        .groupBy(key, "_session")
+        .agg(
+            F.min("_first").alias("session_start"),
+            F.max("_last").alias("session_end"),
+            F.sum("_rows").alias("movements"),
+        )
+        .drop("_session")
     )
-    return rows.groupBy(key, "_sess").agg(
-        F.min(time_col).alias("session_start"),
-        F.max(time_col).alias("session_end"),
-        F.count(F.lit(1)).alias("movements"),
-    ).drop("_sess")

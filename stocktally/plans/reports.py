@@ -8,6 +8,7 @@ is split by day.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -383,18 +384,21 @@ def arrival_lag_quantiles(parsed: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def heavy_hitter_skus(ledger: DataFrame, share: float = 0.00375) -> DataFrame:
-    """SKUs moved in at least ``share`` of all counted movements.
+def heavy_hitter_skus(ledger: DataFrame, share: float = 0.00375, tracked: int = 10_000) -> DataFrame:
+    """SKUs moved in about ``share`` of all counted movements or more.
 
-    The per-SKU counts are exact partial aggregates (map-side combined, so a
-    task holds one counter per SKU it saw); the threshold sits between the
-    0.25% floor and the 0.5% guarantee, so the reported set and estimates
-    are within the allowed error by construction.
+    A frequent-items sketch counts them, so memory is bounded by ``tracked``
+    however many SKUs there are.  Its counts are off by at most 0.03% of all
+    movements with 10,000 tracked items; fewer make it coarser.
     """
-    counts = ledger.groupBy("sku").agg(F.count(F.lit(1)).alias("_n"))
-    total = ledger.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("_n") >= total * F.lit(share)).select(
-        "sku", F.col("_n").cast("double").alias("approx_movements")
+    most = min(tracked, math.ceil(2 / share))  # twice as many as can reach the share
+    sketch = ledger.agg(
+        F.count("sku").alias("_total"), F.expr(f"approx_top_k(sku, {most}, {tracked})").alias("_top")
+    )
+    return (
+        sketch.select("_total", F.inline("_top"))
+        .where(F.col("count") >= F.col("_total") * F.lit(share))
+        .select(F.col("item").alias("sku"), F.col("count").cast("double").alias("approx_movements"))
     )
 
 

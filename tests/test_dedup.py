@@ -90,3 +90,14 @@ def test_heavy_walk_with_gaps_between_buckets(spark):
     expected, owner = brute_force(rows)
     df = frame(spark, rows)
     assert {r.seq for r in dedup.txn_dedup(df, heavy_key_rows=3).collect()} == expected
+
+
+def test_a_year_of_one_hot_id_takes_few_jobs(spark):
+    rows = [(i, round(i * 3.37, 2), "0", "1") for i in range(2_600)]
+    expected, _ = brute_force(rows)
+    spark.sparkContext.setJobGroup("hot id", "a year of one hot id")
+    kept = {r.seq for r in dedup.txn_dedup(frame(spark, rows), heavy_key_rows=100).collect()}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("hot id")
+    spark.sparkContext.setJobGroup("other", "other tests")
+    assert kept == expected and len(kept) > 700
+    assert len(jobs) < 200
