@@ -1,8 +1,9 @@
 """Find benchmark items that leaked into documents.
 
 Documents are searched with windows as long as the items.  A window can only
-resemble an item if it shares a shingle with one, so only windows around such
-shingles are looked at.  Each gets a 63-bit SimHash.  Fingerprints are cut into
+resemble an item if the document holds most of the item's shingles, so only
+windows that line up with such shingles are looked at, each for the item that
+it may hold.  Each gets a 63-bit SimHash.  Fingerprints are cut into
 one block more than the search radius has bits: two within the radius must
 agree on a whole block, so joining on blocks finds all of them.  The weighted
 similarity of the full shingle lists then decides.
@@ -77,30 +78,39 @@ def benchmark_leaks(
         .withColumn("print", fingerprint("item")),
         "benchmark-items",
     )
-    marks = items.select("length", F.posexplode("item").alias("offset", "shingle")).distinct()
+    marks = items.select("item_id", "length", F.posexplode("item").alias("offset", "shingle"))
     if marks.count() <= BROADCAST_ROWS:
         marks = F.broadcast(marks)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    # A window that reaches the similarity shares at least that part of the item's shingles.
     places = (
         docs.select("doc_id", F.posexplode(shingles("text")).alias("position", "shingle"))
         .join(marks, "shingle")
-        .select("doc_id", F.expr("greatest(position - offset, 0)").alias("first_word"), "length")
+        .groupBy("doc_id", "item_id", "length")
+        .agg(
+            F.collect_set("offset").alias("offsets"),
+            F.collect_set(F.expr("greatest(position - offset, 0)")).alias("first_words"),
+        )
+        .where(f"size(offsets) >= {SIMILARITY} * length")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("first_word", "length")).alias("places"))
+        .agg(F.collect_list(F.struct("item_id", "length", "first_words")).alias("places"))
     )
     windows = staged(
         docs.join(staged(places, "shared-shingles"), "doc_id")
         .select("doc_id", "places", shingles("text").alias("shingles"))
         .select("doc_id", "shingles", F.inline("places"))
-        .select("doc_id", "first_word", "length", F.expr("slice(shingles, first_word + 1, length)").alias("window"))
+        .select("doc_id", "item_id", "length", "shingles", F.explode("first_words").alias("first_word"))
+        .select(
+            "doc_id", "item_id", "first_word", F.expr("slice(shingles, first_word + 1, length)").alias("window")
+        )
         .withColumn("print", fingerprint("window")),
         "document-windows",
     )
     pairs = (
-        windows.select("doc_id", "first_word", "length", "window", "print", _blocks())
+        windows.select("doc_id", "item_id", "first_word", "window", "print", _blocks())
         .join(
-            items.select("item_id", "length", "item", F.col("print").alias("item_print"), _blocks()),
-            ["length", "block", "bits"],
+            items.select("item_id", "item", F.col("print").alias("item_print"), _blocks()),
+            ["item_id", "block", "bits"],
         )
         .where(f"bit_count(print ^ item_print) <= {RADIUS}")
         # One of the blocks on which a pair agrees speaks for it.
@@ -122,6 +132,9 @@ def benchmark_leaks(
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those that hold a benchmark item; columns unchanged."""
+    """``docs`` without those that hold a benchmark item; columns unchanged.
+
+    Null, empty and wordless texts stay, and so do rows without an id.
+    """
     leaked = benchmark_leaks(docs, benchmark, id_col, text_col).select(id_col).distinct()
     return docs.join(leaked, id_col, "left_anti").select(*docs.columns)

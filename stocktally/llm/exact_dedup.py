@@ -67,19 +67,37 @@ def exact_duplicates(
     )
 
 
+def one_of_each(docs: DataFrame, repeated: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with one of all rows that share an id listed in ``repeated`` and a text."""
+    if repeated.isEmpty():
+        return docs
+    listed = docs[id_col].eqNullSafe(repeated["repeated_id"])
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns))
+    single = (
+        docs.join(repeated, listed, "left_semi")
+        .select(row.alias("row"), text_digest(text_col).alias("digest"))
+        .groupBy(F.col("row")[id_col], "digest")
+        .agg(F.first("row").alias("row"))
+        .select("row.*")
+    )
+    return docs.join(repeated, listed, "left_anti").union(single)
+
+
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; columns unchanged.
+    """``docs`` with one row of each text; columns unchanged.
 
-    A row goes only if both its id and its text match a dropped row, so rows
-    that repeat an id with other texts are safe.
+    The row with the largest id stays; of rows that repeat that id and the
+    text, any one.  Rows that repeat an id with other texts are judged by
+    their own texts.  Null and empty texts are equal to each other.
     """
-    dropped = (
+    judged = (
         exact_duplicates(docs, id_col, text_col)
-        .where("not kept")
-        .select(F.col(id_col).alias("dropped_id"), F.col("text_sha256").alias("dropped_text"))
-        .distinct()
-    )
-    same = docs[id_col].eqNullSafe(dropped["dropped_id"]) & (
-        text_digest(text_col) == dropped["dropped_text"]
+        .groupBy(F.col(id_col).alias("judged_id"), F.col("text_sha256").alias("judged_text"), "kept")
+        .agg(F.count("*").alias("copies"))
+        .where("not kept or copies > 1")
     )
-    return docs.join(dropped, same, "left_anti")
+    judged = staged(judged, "repeated-texts")
+    dropped = judged.where("not kept")
+    same = docs[id_col].eqNullSafe(dropped["judged_id"]) & (text_digest(text_col) == dropped["judged_text"])
+    repeated = judged.where("kept").select(F.col("judged_id").alias("repeated_id")).distinct()
+    return one_of_each(docs.join(dropped, same, "left_anti"), repeated, id_col, text_col)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.llm.components import connected_components
+from stocktally.llm.exact_dedup import one_of_each
 from stocktally.llm.shingles import minima, mix, shingle_sets
 from stocktally.llm.staging import staged
 
@@ -251,6 +252,19 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group; columns unchanged."""
-    dropped = near_duplicates(docs, id_col, text_col).where("not kept").select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one document of each near-duplicate group; columns unchanged.
+
+    Of rows that repeat an id and a text, one stays.  Rows without an id, and
+    texts without words, have no near-duplicates.
+    """
+    judged = staged(
+        near_duplicates(docs, id_col, text_col)
+        .where(F.col(id_col).isNotNull())
+        .groupBy(F.col(id_col).alias("repeated_id"))
+        .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
+        .where("not kept or copies > 1"),
+        "near-copies",
+    )
+    dropped = judged.where("not kept")
+    left = docs.join(dropped, docs[id_col] == dropped["repeated_id"], "left_anti")
+    return one_of_each(left, judged.where("kept").select("repeated_id"), id_col, text_col)

@@ -266,7 +266,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that the model calls toxic; columns unchanged."""
+    """``docs`` without the rows that the model calls toxic; columns unchanged.
+
+    Null and empty texts stay; repeated rows share their fate.
+    """
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -75,8 +75,11 @@ def test_filters_keep_columns_and_clean_rows(spark, docs):
     clean = decontaminate.drop_leaked(docs, items)
     kept = toxicity.drop_toxic(docs, model)
     assert exact.columns == near.columns == clean.columns == kept.columns == docs.columns
-    assert {r.doc_id for r in exact.collect()} == {3, 2, 4, 7, 8, 9, None}
-    assert {r.doc_id for r in near.collect()} == {1, 2, 3, 4, 5, 7, 8, None}
+    # Rows repeated whole are one document.
+    assert sorted(str(r.doc_id) for r in exact.collect()) == ["2", "3", "4", "7", "8", "9", "None"]
+    assert sorted(str(r.doc_id) for r in near.collect()) == ["1", "2", "3", "4", "5", "7", "8", "None"]
+    again = docs.where("doc_id = 9 or doc_id = 8")
+    assert sorted(r.doc_id for r in near_dedup.drop_near_duplicates(again).collect()) == [8, 9]
     assert clean.count() == len(TEXTS) - 1 and kept.count() == len(TEXTS)
 
 
