@@ -3,6 +3,10 @@
 Toxic documents, exact and near copies and documents that hold benchmark items
 are dropped; what stays is encoded.  Each stage's result is written to shared
 storage and read again by the next.
+
+Null and empty texts are clean and equal to each other, so one of them stays.
+Rows repeated whole leave one copy.  Rows without an id are only removed as
+toxic or as exact copies.  Empty tables pass through every stage.
 """
 
 from __future__ import annotations
