@@ -2,12 +2,11 @@
 
 The model is a shrunk per-key mean: ``forecast = alpha[c] * mean daily net``
 over the training days, where ``c`` is the key's activity class (on how many
-training days it moved).  Most counters move on few days, so for them the
-MAE-optimal forecast sits well below the raw mean, while busy counters keep
-more of it.  Each class's ``alpha`` is learned on a held-out window at the
-end of the training period (fitted on the days before it) by a grid search
-done as one grouped aggregate, then applied to the means of the whole
-training period.
+training days it moved).  Each class's ``alpha`` is the least-squares fit of a
+held-out window at the end of the training period to the means of the days
+before it, so a forecast is the expected net and not the most frequent one,
+which is zero for counters that rest on most days.  It is then applied to the
+means of the whole training period.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ALPHAS = (0.0, 0.1, 0.25, 0.5, 0.75, 1.0)
-
 
 def activity_class(active_days: F.Column, days: int) -> F.Column:
     """0: moved on at most a quarter of the days; 1: up to half; 2: more."""
@@ -48,14 +45,10 @@ def fit_alphas(daily: DataFrame, start: date, train_days: int, holdout_days: int
         daily.select("counter_key", "day", "net"), ["counter_key", "day"], "left"
     )
     actual = F.coalesce(F.col("net"), F.lit(0))
-    errs = rows.groupBy("_class").agg(
-        *[F.sum(F.abs(actual - F.lit(a) * F.col("_mean"))).alias(f"a{i}") for i, a in enumerate(ALPHAS)]
+    fitted = rows.groupBy("_class").agg(
+        F.try_divide(F.sum(actual * F.col("_mean")), F.sum(F.col("_mean") * F.col("_mean"))).alias("alpha")
     )
-    out = {}
-    for r in errs.collect():
-        best = min(range(len(ALPHAS)), key=lambda i: (r[f"a{i}"], i))
-        out[r["_class"]] = ALPHAS[best]
-    return out
+    return {r["_class"]: min(1.0, max(0.0, r["alpha"] or 0.0)) for r in fitted.collect()}
 
 
 def daily_movement_forecast(
