@@ -129,34 +129,35 @@ class CounterStreamJob:
             # no-op sink) so that the dedup state of this batch commits.
             batch.write.format("noop").mode("overwrite").save()
             return
+        kept = batch.where("verdict = 'kept'")
+        late = F.when(F.col("verdict") == "too_late", "too_late")
+        rejects = batch.withColumn("reason", F.coalesce("reason", late)).where("reason is not null")
+        run = CounterRun.after_dedup(
+            kept.select(*cdc.MOVEMENT_COLUMNS),
+            self._reads(batch),
+            self.settings,
+            parse_rejects=rejects.select(*cdc.REJECT_COLUMNS),
+            payloads=kept.select("seq", "payload"),
+        )
+        outcomes = message_outcomes(batch, run.matched, self.settings) if self.record_outcomes else None
+        if self.on_batch:
+            self.on_batch(batch_id, "before_write")
+        self.store.apply_batch(
+            run_id, batch_id, key_deltas(run.ledger), run.rejects, run.ledger.select(*LEDGER_COLUMNS), outcomes
+        )
+        if self.on_batch:
+            self.on_batch(batch_id, "after_commit")
+
+    def _each_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Every reader of the batch, also one that gets it again, shares one pass of the dedup.
         batch = batch.persist()
         try:
-            kept = batch.where("verdict = 'kept'")
-            late = F.when(F.col("verdict") == "too_late", "too_late")
-            rejects = batch.withColumn("reason", F.coalesce("reason", late)).where("reason is not null")
-            run = CounterRun.after_dedup(
-                kept.select(*cdc.MOVEMENT_COLUMNS),
-                self._reads(batch),
-                self.settings,
-                parse_rejects=rejects.select(*cdc.REJECT_COLUMNS),
-                payloads=kept.select("seq", "payload"),
-            )
-            outcomes = message_outcomes(batch, run.matched, self.settings) if self.record_outcomes else None
-            if self.on_batch:
-                self.on_batch(batch_id, "before_write")
-            self.store.apply_batch(
-                run_id, batch_id, key_deltas(run.ledger), run.rejects, run.ledger.select(*LEDGER_COLUMNS), outcomes
-            )
-            if self.on_batch:
-                self.on_batch(batch_id, "after_commit")
+            self.process(batch, batch_id)
+            if self.redeliver:
+                self.process(batch, batch_id)
         finally:
             batch.unpersist()
 
-    def _each_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
-        if self.redeliver:
-            self.process(batch, batch_id)
-
     def start(self):
         raw = self.source
         if isinstance(raw, str):
