@@ -86,3 +86,9 @@ def test_calls_to_the_state_do_not_grow_with_the_keys():
     state = CountedState()
     judge_batches([[(seq, f"t{seq}", seq * 1000) for seq in range(5000)]], state)
     assert state.calls < 10
+
+
+def test_calls_to_the_state_do_not_grow_with_the_time_that_a_batch_spans():
+    state = CountedState()
+    judge_batches([[(seq, f"t{seq}", (day * 1000 + seq) * HOUR // 10) for seq in range(1000)] for day in range(3)], state)
+    assert state.calls < 75
