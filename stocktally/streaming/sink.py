@@ -8,8 +8,9 @@ Layout under the store folder:
                               in order, so that one number per run suffices;
                               readers pick the greatest V);
 * ``batches/run=R/batch=B/attempt=A`` -- one batch attempt: its per-key
-                              deltas, rejects and ledger rows in one table,
-                              told apart by ``kind``;
+                              deltas, rejects, ledger rows and what the next
+                              batch's dedup needs in one table, told apart by
+                              ``kind``;
 * ``commits/run=R/batch=B`` -- written after the attempt's files, naming
                               the attempt that counts; its ``_SUCCESS``
                               marker is the commit point.
@@ -35,15 +36,18 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from stocktally.functions.totals import exact_sum
+from stocktally.streaming.batch_dedup import KEY, Memory
 
-COMMIT_SCHEMA = T.StructType(
+COMMIT_FIELDS = T.StructType(
     [
-        T.StructField("run", T.StringType()),
-        T.StructField("batch", T.LongType()),
         T.StructField("attempt", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("newest_us", T.LongType()),
     ]
 )
+COMMIT_SCHEMA = T.StructType(
+    [*COMMIT_FIELDS, T.StructField("run", T.StringType()), T.StructField("batch", T.LongType())]
+)
 OUTPUT_FIELDS = [
     T.StructField("kind", T.StringType()),
     T.StructField("counter_key", T.StringType()),
@@ -138,9 +142,12 @@ class CounterStore:
         ledger: DataFrame | None = None,
         outcomes: DataFrame | None = None,
         kept: DataFrame | None = None,
+        memory: Memory | None = None,
     ) -> bool:
         """Add one batch's ``counter_key, delta, last_arrival`` rows once.
 
+        ``memory`` is what the next batch's dedup starts from.
+
         Returns False when the batch was already committed (nothing written).
         """
         if self.is_committed(run, batch):
@@ -156,10 +163,14 @@ class CounterStore:
             out = out.unionByName(_shape(outcomes.select("seq", F.col("outcome").alias("reason")), "outcome"))
         if kept is not None:
             out = out.unionByName(_shape(kept.select(*KEPT_FIELDS), "kept"))
+        if memory is not None:
+            held = memory.held.select(F.col(KEY).alias("transaction_id"), F.col("kept_us").alias("value"))
+            out = out.unionByName(_shape(held, "held"))
         out.write.parquet(f"{self.path}/batches/{part}")
         now = datetime.now(timezone.utc)
-        commit = self.spark.createDataFrame([(run, batch, attempt, now)], COMMIT_SCHEMA)
-        commit.select("attempt", "committed_at").coalesce(1).write.mode("overwrite").parquet(
+        newest = memory.newest_us if memory is not None else None
+        commit = self.spark.createDataFrame([(attempt, now, newest)], COMMIT_FIELDS)
+        commit.coalesce(1).write.mode("overwrite").parquet(
             f"{self.path}/commits/run={run}/batch={batch}"
         )
         return True
@@ -225,11 +236,21 @@ class CounterStore:
             .select(*cols)
         )
 
+    def memory_after(self, run: str, batch: int) -> Memory:
+        """What the dedup of the next batch starts from; only this batch's files are read."""
+        if not self.is_committed(run, batch):
+            raise RuntimeError(f"counter store at {self.path} does not hold batch {batch} of run {run}")
+        commit = self.spark.read.schema(COMMIT_FIELDS).parquet(f"{self.path}/commits/run={run}/batch={batch}").first()
+        rows = self.spark.read.schema(T.StructType(OUTPUT_FIELDS)).parquet(
+            f"{self.path}/batches/run={run}/batch={batch}/attempt={commit.attempt}"
+        )
+        held = rows.where("kind = 'held'").select(F.col("transaction_id").alias(KEY), F.col("value").alias("kept_us"))
+        return Memory(held, commit.newest_us)
+
     # -- internals -------------------------------------------------------------
 
     def _committed(self) -> DataFrame | None:
-        schema = T.StructType([COMMIT_SCHEMA["attempt"], COMMIT_SCHEMA["committed_at"], COMMIT_SCHEMA["run"], COMMIT_SCHEMA["batch"]])
-        return _try_read(self.spark, f"{self.path}/commits", schema)
+        return _try_read(self.spark, f"{self.path}/commits", COMMIT_SCHEMA)
 
     def _pending(self, folded: dict, upto: dict | None = None) -> DataFrame | None:
         """Deltas of committed batches that the base does not hold; only their files are read."""
